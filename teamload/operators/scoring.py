@@ -96,8 +96,12 @@ def prediction_column(model: ScoreModel, cluster: Column) -> Column:
 
 
 def clip_score(prediction: Column) -> Column:
-    """Clip to 0..100 and round half to even; null stays null."""
-    return F.bround(F.least(F.greatest(prediction, F.lit(0.0)), F.lit(100.0)), 0).cast("bigint")
+    """Clip to 0..100 and round half to even; null stays null.
+
+    ``greatest``/``least`` skip nulls, so the null guard is explicit.
+    """
+    clipped = F.bround(F.least(F.greatest(prediction, F.lit(0.0)), F.lit(100.0)), 0).cast("bigint")
+    return F.when(prediction.isNotNull(), clipped)
 
 
 def scale_features(members: DataFrame, model: ScoreModel = STANDIN_MODEL) -> DataFrame:

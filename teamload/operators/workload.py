@@ -62,7 +62,8 @@ def open_demand(projects: DataFrame) -> DataFrame:
 
 def load_ratio(hours: Column, capacity: Column, days: Column) -> Column:
     """H / (W * (days / 7.0)) * 100 in doubles, in the application's order of operations."""
-    return hours.cast("double") / (capacity.cast("double") * (days.cast("double") / F.lit(7.0))) * F.lit(100.0)
+    denominator = capacity.cast("double") * (days.cast("double") / F.lit(7.0))
+    return F.try_divide(hours.cast("double"), denominator) * F.lit(100.0)
 
 
 def lead_figures(leads: DataFrame, members: DataFrame, projects: DataFrame) -> DataFrame:

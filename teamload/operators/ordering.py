@@ -56,3 +56,13 @@ def with_positions(
     joined = indexed.join(stats, reduce(lambda a, b: a & b, cond), "inner")
     position = (F.col(_LOCAL) - F.col(_START) + F.lit(1) + F.col(_OFF)).cast("bigint")
     return joined.withColumn(name, position).select(*df.columns, name)
+
+
+def assign_ids(rows: DataFrame, last_id: int) -> DataFrame:
+    """Add ``new_id`` = last_id + rank by seq: consecutive, increasing, above every used id.
+
+    ``last_id`` is the last id ever assigned (kept with the tables), not the
+    current maximum, so ids of deleted rows are never handed out again.
+    """
+    ranked = with_positions(rows, [], [F.col("seq").asc()], "_rank")
+    return ranked.withColumn("new_id", F.lit(last_id).cast("bigint") + F.col("_rank")).drop("_rank")

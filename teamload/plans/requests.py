@@ -16,7 +16,7 @@ from teamload.functions.files import check_image, file_extension
 from teamload.functions.numeric import capacity_weeks, day_diff, initial_status, round0, round2
 from teamload.functions.parsing import parse_date, parse_double, parse_long
 from teamload.operators import validation as va
-from teamload.operators.ordering import with_positions
+from teamload.operators.ordering import assign_ids, with_positions
 from teamload.plans.workload import duck_date
 from teamload.sources.tables import (
     new_folder,
@@ -139,12 +139,6 @@ def approx_active_requesters_job(spark: SparkSession, tables_dir: str) -> DataFr
     return approx_active_requesters(scan_table(spark, tables_dir, "change_requests"))
 
 
-def assign_ids(rows: DataFrame, last_id: int) -> DataFrame:
-    """Add ``new_id`` = last_id + rank by seq: consecutive, increasing, above every used id."""
-    ranked = with_positions(rows, [], [F.col("seq").asc()], "_rank")
-    return ranked.withColumn("new_id", F.lit(last_id).cast("bigint") + F.col("_rank")).drop("_rank")
-
-
 def assign_ids_job(spark: SparkSession, tables_dir: str, last_id: int) -> DataFrame:
     r = read_requests(spark, tables_dir).filter(F.col("kind").isin("add_lead", "add_member")).select("seq")
     return assign_ids(r, last_id).select("seq", "new_id")

@@ -240,3 +240,31 @@ def stale_values_report(
 def stale_values_report_job(spark: SparkSession, tables_dir: str, as_of: date | str) -> DataFrame:
     t = load_tables(spark, tables_dir, "projects", "users", "ressource_profiles", "chef_profiles")
     return stale_values_report(t["projects"], t["users"], t["ressource_profiles"], t["chef_profiles"], as_of)
+
+
+def stale_values_sql(as_of: str) -> str:
+    """Reference SQL of stale_values_report at ``as_of`` with the stand-in scoring model."""
+    from teamload.operators.scoring import STANDIN_MODEL
+    from teamload.plans.scoring import scoring_sql
+
+    advanced = advance_status_sql(as_of)
+    lead_sql = LEAD_WORKLOAD_SQL.replace("FROM projects WHERE status", "FROM adv WHERE status")
+    return f"""
+WITH adv0 AS ({advanced}),
+adv AS (SELECT p.* REPLACE (a.status AS status, a.days_remaining AS days_remaining)
+        FROM projects p JOIN adv0 a USING (id)),
+lw AS ({lead_sql.replace("WITH ", "WITH ", 1)}),
+sc AS ({scoring_sql(STANDIN_MODEL, "score")})
+SELECT 'status' AS field, count(*)::BIGINT AS checked,
+       count(*) FILTER (WHERE p.status IS DISTINCT FROM a.status)::BIGINT AS stale
+FROM projects p JOIN adv0 a USING (id)
+UNION ALL
+SELECT 'days_remaining', count(*), count(*) FILTER (WHERE p.days_remaining IS DISTINCT FROM a.days_remaining)
+FROM projects p JOIN adv0 a USING (id)
+UNION ALL
+SELECT 'charge_affectee', count(*), count(*) FILTER (WHERE cp.charge_affectee IS DISTINCT FROM lw.charge)
+FROM chef_profiles cp JOIN lw ON lw.chef_id = cp.chef_id
+UNION ALL
+SELECT 'score', count(*), count(*) FILTER (WHERE m.score IS DISTINCT FROM sc.score)
+FROM ressource_profiles m JOIN sc ON sc.ressource_id = m.ressource_id WHERE sc.score IS NOT NULL
+"""

@@ -12,7 +12,7 @@ def round2(c: Column | str) -> Column:
     """Round to two decimals by the exact binary value of the double.
 
     ``format_number`` rounds the exact binary expansion half to even, which is
-    what the application's ``round(x, 2)`` does: 2.675 is stored just below
+    what Python's ``round(x, 2)`` does, the rule stored workloads follow: 2.675 is stored just below
     the half and gives 2.67. ``round``/``bround`` round the decimal shortest
     representation instead and disagree on such values. Grouping commas are
     removed before reading the text back as a double.

@@ -1,4 +1,4 @@
-"""Parsing of typed text: dates and numbers as the application's forms send them.
+"""Parsing of typed text: dates and numbers as request forms send them.
 
 All functions build Column expressions, so they run inside whole-stage codegen.
 """

@@ -6,7 +6,7 @@ their envelope widened by the proposal,
 
     f = (H + hours) / (W * (days / 7.0)) * 100,   days = last_end - first_start + 1
 
-and it is overloaded when f > 100, unrounded, in the application's order of
+and it is overloaded when f > 100, unrounded, in exactly this order of
 operations (so float error can refuse an exactly full team).
 
 Judged alone (``check_admission``) this is a join to per-lead aggregates.

@@ -61,7 +61,7 @@ def open_demand(projects: DataFrame) -> DataFrame:
 
 
 def load_ratio(hours: Column, capacity: Column, days: Column) -> Column:
-    """H / (W * (days / 7.0)) * 100 in doubles, in the application's order of operations."""
+    """H / (W * (days / 7.0)) * 100 in doubles, in this order of operations (it decides ties)."""
     denominator = capacity.cast("double") * (days.cast("double") / F.lit(7.0))
     return F.try_divide(hours.cast("double"), denominator) * F.lit(100.0)
 

@@ -17,12 +17,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _PID, _LOCAL, _N, _START, _OFF = "_pos_pid", "_pos_local", "_pos_n", "_pos_start", "_pos_off"
 
 
+def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+    from teamload.sources.tables import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+
+
 def with_positions(
     df: DataFrame, group_cols: list[str], order: list[Column], name: str = "position"
 ) -> DataFrame:
@@ -36,7 +42,12 @@ def with_positions(
     pid = F.spark_partition_id().cast("bigint")
     # monotonically_increasing_id = (partition index << 33) + row index in partition
     local = F.monotonically_increasing_id() - pid * F.lit(1 << 33)
-    indexed = sorted_df.withColumns({_PID: pid, _LOCAL: local})
+    # Both the per-partition counts and the final join must see the very same
+    # partitions. Two evaluations of the sort could be coalesced differently
+    # by adaptive execution, so the indexed rows are checkpointed once (to the
+    # shared checkpoint folder) and both branches read that copy.
+    _ensure_checkpoint_dir(df.sparkSession)
+    indexed = sorted_df.withColumns({_PID: pid, _LOCAL: local}).checkpoint(eager=True)
 
     stats = indexed.groupBy(_PID, *group_cols).agg(
         F.count(F.lit(1)).alias(_N), F.min(_LOCAL).alias(_START)

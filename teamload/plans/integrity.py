@@ -11,7 +11,7 @@ from teamload.functions.parsing import parse_date
 from teamload.operators import integrity as ig
 from teamload.operators.validation import DATE_COLUMNS, violations
 from teamload.sources.schemas import SOURCE_TABLES
-from teamload.sources.tables import load_tables, new_folder, scan_table, table_path, write_table
+from teamload.sources.tables import load_tables, new_folder, table_path, write_table
 
 
 def source_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

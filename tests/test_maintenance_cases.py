@@ -149,3 +149,41 @@ def test_hr_only_company_statistics(spark):
     roster = {r.chef.chef_id: r.resources for r in rp.nested_roster(
         rp.company_roster(t["users"], t["chef_profiles"], t["ressource_profiles"])).collect()}
     assert len(roster[10]) == 2 and len(roster[20]) == 1
+
+
+def test_update_projects_cases(spark):
+    t = tables(spark)
+    reqs = request(spark, [
+        dict(seq=1, kind="update_project", actor_role="RH", actor_company_id=1, target_id=2, name="Renamed",
+             end_date="2024-03-10"),
+        dict(seq=2, kind="update_project", actor_role="RH", actor_company_id=1, target_id=2, status="Active"),
+        dict(seq=3, kind="update_project", actor_role="RH", actor_company_id=1, target_id=3, end_date="2024-02-01"),
+        dict(seq=4, kind="update_project", actor_role="CHEF", actor_company_id=1, target_id=3, name="x"),
+        dict(seq=5, kind="update_project", actor_role="RH", actor_company_id=1, target_id=3, estimated_hours="100"),
+        dict(seq=6, kind="update_project", actor_role="RH", actor_company_id=2, target_id=3, name="x"),
+        dict(seq=7, kind="update_project", actor_role="RH", actor_company_id=1, target_id=4, estimated_hours="1_000"),
+    ])
+    res = up.apply_update_projects(t, reqs)
+    got = {r.seq: (r.reason, r.future_charge) for r in res.outcomes.collect()}
+    assert got == {1: (None, None), 2: ("bad_status", None), 3: ("date_order", None), 4: ("denied", None),
+                   5: ("overloaded", 107), 6: ("not_found", None), 7: ("bad_number", None)}
+    p2 = res.tables["projects"].filter(F.col("id") == 2).first()
+    assert (p2.name, p2.end_date, p2.duration_days, p2.status) == ("Renamed", "2024-03-10", 38, "planned")
+    assert sorted(r.chef_id for r in res.touched_leads.collect()) == [10]
+
+
+def test_add_lead_default_hours(spark):
+    t = tables(spark)
+    reqs = request(spark, [
+        dict(seq=5, kind="add_lead", actor_id=1, actor_role="RH", actor_company_id=1, first_name="N", last_name="L",
+             email="n@x.example"),
+        dict(seq=6, kind="add_lead", actor_id=1, actor_role="RH", actor_company_id=1, first_name="N", last_name="L",
+             email="n@x.example", disponibilite_hebdo=" 30 "),
+        dict(seq=7, kind="add_lead", actor_id=10, actor_role="CHEF", actor_company_id=1, first_name="N",
+             last_name="L", email="o@x.example"),
+    ])
+    res = mt.apply_add_leads(t, reqs, {"users": 200, "chef_profiles": 2})
+    got = {r.seq: (r.reason, r.user_id, r.disponibilite_hebdo) for r in res.outcomes.collect()}
+    assert got == {5: (None, 201, 100), 6: ("email_taken", None, None), 7: ("denied", None, None)}
+    lead = res.tables["chef_profiles"].filter(F.col("chef_id") == 201).first()
+    assert (lead.id, lead.charge_affectee, lead.score, lead.disponibilite_hebdo) == (3, 0.0, 50, 100)

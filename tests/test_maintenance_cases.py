@@ -187,3 +187,21 @@ def test_add_lead_default_hours(spark):
     assert got == {5: (None, 201, 100), 6: ("email_taken", None, None), 7: ("denied", None, None)}
     lead = res.tables["chef_profiles"].filter(F.col("chef_id") == 201).first()
     assert (lead.id, lead.charge_affectee, lead.score, lead.disponibilite_hebdo) == (3, 0.0, 50, 100)
+
+
+def test_repeated_keys_give_one_row_per_request(spark):
+    from teamload.operators.access import authorize_changes, lookup_by_key
+
+    t = tables(spark)
+    # made-up duplicates: member 100 has two profile rows, user 101 appears twice
+    members = t["ressource_profiles"].unionByName(
+        spark.createDataFrame([(9, 100, 20, 1, 10, 1.0, 0, 50.0, 50)], SOURCE_TABLES["ressource_profiles"]))
+    users = t["users"].unionByName(t["users"].filter(F.col("id") == 101))
+    reqs = request(spark, [
+        dict(seq=1, kind="update_user", actor_id=10, actor_role="CHEF", actor_company_id=1, target_id=100),
+        dict(seq=2, kind="delete_user", actor_id=20, actor_role="CHEF", actor_company_id=1, target_id=100),
+        dict(seq=3, kind="update_user", actor_id=1, actor_role="RH", actor_company_id=1, target_id=101),
+    ])
+    got = authorize_changes(reqs, users, members, t["projects"]).collect()
+    assert sorted((r.seq, r.reason) for r in got) == [(1, None), (2, None), (3, None)]
+    assert len(lookup_by_key(reqs, users, t["projects"]).collect()) == 3

@@ -31,10 +31,6 @@ def parse_date(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_SHAPE), F.try_to_date(c, "yyyy-M-d"))
 
 
-def is_integer_text(c: Column | str) -> Column:
-    return _col(c).rlike(INTEGER_SHAPE)
-
-
 def parse_long(c: Column | str) -> Column:
     """Integer text to a 64-bit integer; null for '12.5', '1_000', '1e3', '' or overflow."""
     c = _col(c)

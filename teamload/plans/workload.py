@@ -253,7 +253,7 @@ def stale_values_sql(as_of: str) -> str:
 WITH adv0 AS ({advanced}),
 adv AS (SELECT p.* REPLACE (a.status AS status, a.days_remaining AS days_remaining)
         FROM projects p JOIN adv0 a USING (id)),
-lw AS ({lead_sql.replace("WITH ", "WITH ", 1)}),
+lw AS ({lead_sql}),
 sc AS ({scoring_sql(STANDIN_MODEL, "score")})
 SELECT 'status' AS field, count(*)::BIGINT AS checked,
        count(*) FILTER (WHERE p.status IS DISTINCT FROM a.status)::BIGINT AS stale

@@ -69,12 +69,6 @@ def write_table(df: DataFrame, folder: str, name: str, partitions: int | None =
     return folder
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a table version and return it read back, cutting the lineage."""
-    write_table(df, folder, name)
-    return spark.read.schema(df.schema).parquet(table_path(folder, name))
-
-
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """One row per request: repeated deliveries of a seq are identical rows.
 

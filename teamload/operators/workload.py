@@ -124,12 +124,13 @@ def overload_watchlist(users: DataFrame, members: DataFrame, projects: DataFrame
     )
 
 
-def workload_percentiles(workloads: DataFrame, accuracy: int = 10000) -> DataFrame:
+def workload_percentiles(workloads: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of lead workload per company.
 
-    ``percentile_approx`` keeps a bounded sketch per group and merges sketches
-    map-side, so a company with a third of all leads costs no more memory than
-    any other; with accuracy 10000 the rank error stays within 0.01% of n.
+    ``percentile_approx`` keeps a bounded sketch per group (a small company
+    keeps its values exactly) and merges sketches map-side, so a company with
+    a third of all leads costs a bounded summary, not its whole list; with
+    accuracy 1000 the rank error stays within 0.1% of the company's leads.
     """
     return workloads.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("leads"),

@@ -18,7 +18,7 @@ from teamload.operators import workload as wl
 from teamload.operators.scoring import STANDIN_MODEL, score_members
 from teamload.sources.tables import load_tables, new_folder, scan_table, write_table
 
-# Strict date parse in DuckDB, used by the SQL oracles of this package.
+# Strict date parse in DuckDB, used by the SQL that states each job's result.
 # Written out per column because a single SELECT must stay self-contained.
 _DUCK_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({c}, '%Y-%m-%d')::DATE END"
 

@@ -154,8 +154,10 @@ def status_map(companies: DataFrame, projects: DataFrame, name: str = "statuses"
     Counts are aggregated first, so the per-company list folded into the map
     holds one entry per distinct status, however many projects there are.
     """
-    counts = status_counts(projects).select(
-        "company_id", F.struct(F.coalesce("status", F.lit("null")).alias("k"), F.col("count").alias("v")).alias("e")
+    # grouping by the map key itself keeps keys unique even if 'null' is also stored as text
+    keyed = projects.select("company_id", F.coalesce("status", F.lit("null")).alias("k"))
+    counts = keyed.groupBy("company_id", "k").agg(F.count(F.lit(1)).alias("v")).select(
+        "company_id", F.struct("k", "v").alias("e")
     )
     folded = counts.groupBy("company_id").agg(F.map_from_entries(F.sort_array(F.collect_list("e"))).alias(name))
     empty = F.create_map().cast("map<string,bigint>")

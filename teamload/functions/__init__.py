@@ -1,0 +1 @@
+"""Column expressions: strict parsing, binary-exact rounding, lifecycle and file-name rules."""

@@ -1,0 +1 @@
+"""Table schemas, reading, versioned writing, JSON export and image manifests."""

@@ -1,0 +1 @@
+"""The change-request stream that keeps the tables current."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,17 @@ def ingest_source_tables(
     violations), read back from what was written.
     """
     out_dir = out_dir or new_folder(spark, "ingest")
-    for name, df in source_tables(spark, tables_dir).items():
+
+    def ingest_one(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         checked = df.withColumn("violations", violations(name))
         clean = checked.filter(F.size("violations") == 0).drop("violations")
         write_table(typed_table(name, clean), out_dir, name)
         write_table(typed_table(name, checked.filter(F.size("violations") > 0)), out_dir, f"{name}_quarantine")
+
+    # the ten tables are independent jobs, submitted side by side
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(ingest_one, source_tables(spark, tables_dir).items()))
     parts = [
         spark.read.parquet(table_path(out_dir, f"{name}_quarantine")).select(
             F.lit(name).alias("table"), "id", "violations"
@@ -134,11 +141,15 @@ def cascade_delete_job(
 
     flagged = ig.cascade_flags(tables, company_ids, materialize)
     removed_users = spark.read.parquet(table_path(out_dir, "_removed_users"))
-    for name, df in flagged.items():
+    def write_kept(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         kept = df.filter(~F.col("_removed")).drop("_removed")
         if name == "tasks":
             kept = ig.null_removed_assignees(kept, removed_users)
         write_table(kept, out_dir, name)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write_kept, flagged.items()))
     parts = [
         spark.read.parquet(table_path(out_dir, f"_removed_{name}")).select(F.lit(name).alias("table"), "id")
         for name in ig.CASCADE_ORDER

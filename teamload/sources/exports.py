@@ -10,6 +10,7 @@ no single task or row has to hold a hot tenant.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,9 +69,14 @@ def export_reports(
         "profile": rp.own_profile(t["users"], t["companies"], t["chef_profiles"], t["ressource_profiles"]),
         "statistics": rp.company_statistics(t["companies"], t["users"], t["projects"], t["chef_profiles"]),
     }
-    for name, df in docs.items():
+
+    def write_one(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         out = df if partitions is None else df.repartition(partitions)
         out.write.mode("errorifexists").option("ignoreNullFields", False).json(f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(docs)) as pool:
+        list(pool.map(write_one, docs.items()))
     parts = [
         spark.read.json(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("documents")).select(
             F.lit(name).alias("report"), F.lit(f"{out_dir}/{name}").alias("folder"), "documents"

@@ -17,16 +17,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID, _LOCAL, _N, _START, _OFF = "_pos_pid", "_pos_local", "_pos_n", "_pos_start", "_pos_off"
-
+from teamload.sources.tables import ensure_checkpoint_dir
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    from teamload.sources.tables import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
+_PID, _LOCAL, _N, _START, _OFF = "_pos_pid", "_pos_local", "_pos_n", "_pos_start", "_pos_off"
 
 
 def with_positions(
@@ -46,7 +42,7 @@ def with_positions(
     # partitions. Two evaluations of the sort could be coalesced differently
     # by adaptive execution, so the indexed rows are checkpointed once (to the
     # shared checkpoint folder) and both branches read that copy.
-    _ensure_checkpoint_dir(df.sparkSession)
+    ensure_checkpoint_dir(df.sparkSession)
     indexed = sorted_df.withColumns({_PID: pid, _LOCAL: local}).checkpoint(eager=True)
 
     stats = indexed.groupBy(_PID, *group_cols).agg(

@@ -20,6 +20,7 @@ PROJECTS = "id long, name string, description string, difficulty string, estimat
 
 
 def _lead(spark, chef_id=1):
+    # a made-up lead user; the password column holds a placeholder, not a credential
     return spark.createDataFrame(
         [(chef_id, "a", "b", f"l{chef_id}@x", "h", "CHEF", 1, None, None)], USERS)
 

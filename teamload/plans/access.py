@@ -9,6 +9,7 @@ from teamload.sources.tables import load_tables, read_requests, scan_table
 
 
 def lookup_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target of each user or project request, and whether it is in the caller's company."""
     t = load_tables(spark, tables_dir, "users", "projects")
     return ac.lookup_by_key(read_requests(spark, tables_dir), t["users"], t["projects"])
 
@@ -26,6 +27,7 @@ FROM r LEFT JOIN t ON t.id = r.target_id
 
 
 def authorize_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Permission outcome of every request under the role rules."""
     t = load_tables(spark, tables_dir, "users", "ressource_profiles", "projects")
     return ac.authorize_changes(read_requests(spark, tables_dir), t["users"], t["ressource_profiles"], t["projects"])
 
@@ -55,6 +57,7 @@ FROM j
 
 
 def lead_in_company_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the lead a request names belongs to the caller's company."""
     return ac.lead_in_company(read_requests(spark, tables_dir), scan_table(spark, tables_dir, "users"))
 
 
@@ -71,6 +74,7 @@ FROM v WHERE chef_id IS NOT NULL
 
 
 def member_of_lead_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a lead's request targets a member of their own team."""
     return ac.member_of_lead(read_requests(spark, tables_dir), scan_table(spark, tables_dir, "ressource_profiles"))
 
 

@@ -18,16 +18,19 @@ def _proposals(spark: SparkSession, tables_dir: str):
 
 
 def check_admission_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What-if capacity verdict of each proposed project on its own."""
     props, t = _proposals(spark, tables_dir)
     return ad.check_admission(props, t["ressource_profiles"], t["projects"])
 
 
 def admit_in_order_job(spark: SparkSession, tables_dir: str, as_of: date | str) -> DataFrame:
+    """Capacity verdicts in arrival order, accepted proposals counting against later ones."""
     props, t = _proposals(spark, tables_dir)
     return ad.admit_in_order(props, t["ressource_profiles"], t["projects"], as_of)
 
 
 def check_edit_capacity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-week capacity test of each change of a project's hours."""
     t = load_tables(spark, tables_dir, "projects", "ressource_profiles")
     return ad.check_edit_capacity(read_requests(spark, tables_dir, "update_project"), t["projects"], t["ressource_profiles"])
 

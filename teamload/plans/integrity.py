@@ -16,6 +16,7 @@ from teamload.sources.tables import load_tables, new_folder, table_path, write_t
 
 
 def source_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The ten source tables of a tables folder, under their fixed schemas."""
     return load_tables(spark, tables_dir, *SOURCE_TABLES)
 
 
@@ -93,6 +94,7 @@ INGEST_SOURCE_TABLES_SQL = f"SELECT * FROM ({_duck_violations()}) v WHERE len(vi
 
 
 def find_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose foreign key points at no parent."""
     return ig.find_orphans(source_tables(spark, tables_dir))
 
 
@@ -109,6 +111,7 @@ FIND_ORPHANS_SQL = _duck_orphans()
 
 
 def audit_integrity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breaking rows per table and rule, dangling keys included."""
     return ig.audit_integrity(source_tables(spark, tables_dir))
 
 

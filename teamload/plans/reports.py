@@ -14,10 +14,12 @@ from teamload.sources.tables import load_tables, read_requests, scan_table
 
 
 def tenant_scope_job(spark: SparkSession, tables_dir: str, company_id: int, role: str | None = None) -> DataFrame:
+    """One company's users, optionally of one role, without credentials."""
     return rp.tenant_scope(scan_table(spark, tables_dir, "users"), company_id, role)
 
 
 def tenant_scope_sql(company_id: int, role: str | None) -> str:
+    """DuckDB SQL of tenant_scope for a company and optional role."""
     role_cond = "" if role is None else f" AND role = '{role}'"
     return f"""
 SELECT id, first_name, last_name, email, role, company_id, profile_img, created_at
@@ -26,6 +28,7 @@ FROM users WHERE company_id = {company_id}{role_cond}
 
 
 def public_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users without the credential column."""
     return rp.public_columns(scan_table(spark, tables_dir, "users"))
 
 
@@ -35,6 +38,7 @@ SELECT id, first_name, last_name, email, role, company_id, profile_img, created_
 
 
 def visible_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(actor, project) pairs an HR user or lead may list."""
     t = load_tables(spark, tables_dir, "users", "projects")
     return rp.visible_rows(t["users"], t["projects"])
 
@@ -48,6 +52,7 @@ SELECT u.id, p.id FROM users u JOIN projects p ON p.chef_id = u.id WHERE u.role
 
 
 def user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat profile per user: company name and the figures of the role's profile."""
     t = load_tables(spark, tables_dir, "users", "companies", "chef_profiles", "ressource_profiles")
     return rp.user_profiles(t["users"], t["companies"], t["chef_profiles"], t["ressource_profiles"])
 
@@ -69,6 +74,7 @@ LEFT JOIN ressource_profiles rp ON rp.ressource_id = u.id AND u.role = 'RESSOURC
 
 
 def own_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's profile with the role's figures nested."""
     t = load_tables(spark, tables_dir, "users", "companies", "chef_profiles", "ressource_profiles")
     return rp.own_profile(t["users"], t["companies"], t["chef_profiles"], t["ressource_profiles"])
 
@@ -88,6 +94,7 @@ LEFT JOIN ressource_profiles rp ON rp.ressource_id = u.id AND u.role = 'RESSOURC
 
 
 def company_roster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lead with profile and members, leads without a team kept."""
     t = load_tables(spark, tables_dir, "users", "chef_profiles", "ressource_profiles")
     return rp.company_roster(t["users"], t["chef_profiles"], t["ressource_profiles"])
 
@@ -108,6 +115,7 @@ WHERE l.role = 'CHEF'
 
 
 def team_roster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's members with user fields and profile numbers."""
     t = load_tables(spark, tables_dir, "users", "ressource_profiles")
     return rp.team_roster(t["users"], t["ressource_profiles"])
 
@@ -120,6 +128,7 @@ FROM ressource_profiles m JOIN users u ON u.id = m.ressource_id
 
 
 def projects_with_lead_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects with their lead's names and image."""
     t = load_tables(spark, tables_dir, "projects", "users")
     return rp.projects_with_lead(t["projects"], t["users"])
 
@@ -133,6 +142,7 @@ _DUCK_RANK = "CASE status WHEN 'active' THEN 1 WHEN 'planned' THEN 2 WHEN 'finis
 
 
 def order_projects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display position of each project within its company."""
     return rp.order_projects(scan_table(spark, tables_dir, "projects"))
 
 
@@ -145,6 +155,7 @@ FROM projects
 
 
 def project_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role-scoped ordered project list with lead names."""
     t = load_tables(spark, tables_dir, "projects", "users")
     return rp.project_listing(t["projects"], t["users"])
 
@@ -166,6 +177,7 @@ FROM vis
 
 
 def project_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per actor: visible projects in total and by status."""
     t = load_tables(spark, tables_dir, "users", "projects")
     return rp.project_summary(t["users"], t["projects"])
 
@@ -186,6 +198,7 @@ FROM users a LEFT JOIN c ON c.actor_id = a.id WHERE a.role IN ('RH', 'CHEF')
 
 
 def headcount_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads and members per company."""
     t = load_tables(spark, tables_dir, "companies", "users")
     return rp.headcount(t["companies"], t["users"])
 
@@ -199,6 +212,7 @@ FROM companies c
 
 
 def status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects per company and stored status."""
     return rp.status_counts(scan_table(spark, tables_dir, "projects"))
 
 
@@ -208,6 +222,7 @@ SELECT company_id, status, count(*)::BIGINT AS count FROM projects GROUP BY comp
 
 
 def average_workload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stored lead workload per company."""
     t = load_tables(spark, tables_dir, "companies", "users", "chef_profiles")
     return rp.average_workload(t["companies"], t["users"], t["chef_profiles"])
 
@@ -221,6 +236,7 @@ FROM companies c LEFT JOIN a ON a.company_id = c.id
 
 
 def status_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's project counts per status as a map."""
     t = load_tables(spark, tables_dir, "companies", "projects")
     return rp.status_map(t["companies"], t["projects"])
 
@@ -239,6 +255,7 @@ FROM companies c LEFT JOIN sm ON sm.company_id = c.id
 
 
 def company_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, projects per status and average workload per company."""
     t = load_tables(spark, tables_dir, "companies", "users", "projects", "chef_profiles")
     return rp.company_statistics(t["companies"], t["users"], t["projects"], t["chef_profiles"])
 
@@ -257,6 +274,7 @@ FROM companies c LEFT JOIN sm ON sm.company_id = c.id LEFT JOIN a ON a.company_i
 
 
 def order_roster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position of each roster line within its company."""
     t = load_tables(spark, tables_dir, "users", "ressource_profiles")
     return rp.order_roster(t["users"], t["ressource_profiles"])
 
@@ -299,6 +317,7 @@ FROM j
 
 
 def login_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user behind each submitted email, exact match."""
     users = scan_table(spark, tables_dir, "users")
     return rp.login_lookup(read_requests(spark, tables_dir).select("email"), users)
 

@@ -30,6 +30,7 @@ _DUCK_REQUESTS = "(SELECT DISTINCT * FROM change_requests)"
 
 
 def parse_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict year-month-day parsing of project dates."""
     p = scan_table(spark, tables_dir, "projects")
     return p.select("id", parse_date("start_date").alias("start"), parse_date("end_date").alias("end"))
 
@@ -40,6 +41,7 @@ SELECT id, {duck_date('start_date')} AS "start", {duck_date('end_date')} AS "end
 
 
 def parse_number_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer and float parsing of form numbers."""
     r = read_requests(spark, tables_dir).filter(F.col("estimated_hours").isNotNull() | F.col("cost_hour").isNotNull())
     return r.select("seq", parse_long("estimated_hours").alias("hours"), parse_double("cost_hour").alias("cost"))
 
@@ -55,6 +57,7 @@ FROM {_DUCK_REQUESTS} WHERE estimated_hours IS NOT NULL OR cost_hour IS NOT NULL
 
 
 def date_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day count and capacity weeks of each project."""
     p = scan_table(spark, tables_dir, "projects").select(
         "id", parse_date("start_date").alias("s"), parse_date("end_date").alias("e")
     ).filter(F.col("s").isNotNull() & F.col("e").isNotNull())
@@ -69,6 +72,7 @@ FROM p WHERE s IS NOT NULL AND e IS NOT NULL
 
 
 def initial_status_job(spark: SparkSession, tables_dir: str, as_of: date | str) -> DataFrame:
+    """Status and countdown a new project gets on a date."""
     r = read_requests(spark, tables_dir, "create_project").select(
         "seq", parse_date("start_date").alias("s"), parse_date("end_date").alias("e")
     ).filter(F.col("s").isNotNull() & F.col("e").isNotNull())
@@ -77,6 +81,7 @@ def initial_status_job(spark: SparkSession, tables_dir: str, as_of: date | str)
 
 
 def initial_status_sql(as_of: str) -> str:
+    """DuckDB SQL of initial_status at a date."""
     return f"""
 WITH r AS (SELECT DISTINCT seq, {duck_date('start_date')} AS s, {duck_date('end_date')} AS e, DATE '{as_of}' AS d
            FROM change_requests WHERE kind = 'create_project')
@@ -87,6 +92,7 @@ FROM r WHERE s IS NOT NULL AND e IS NOT NULL
 
 
 def round_percent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-decimal and integer rounding as stored values use it."""
     p = scan_table(spark, tables_dir, "projects")
     x = F.col("estimated_hours") * F.lit(100) / F.lit(7.0)
     return p.select("id", round2(x).alias("r2"), round0(x).alias("r0"))
@@ -100,6 +106,7 @@ FROM projects
 
 
 def file_extension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased extension of each attachment name."""
     a = scan_table(spark, tables_dir, "task_attachments")
     return a.select("id", file_extension("filename").alias("extension"))
 
@@ -136,10 +143,12 @@ def approx_active_requesters(requests: DataFrame, relative_error: float = 0.01)
 
 
 def approx_active_requesters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct callers per company and month."""
     return approx_active_requesters(scan_table(spark, tables_dir, "change_requests"))
 
 
 def assign_ids_job(spark: SparkSession, tables_dir: str, last_id: int) -> DataFrame:
+    """Ids for add_lead and add_member requests above ``last_id``, in arrival order."""
     r = read_requests(spark, tables_dir).filter(F.col("kind").isin("add_lead", "add_member")).select("seq")
     return assign_ids(r, last_id).select("seq", "new_id")
 
@@ -151,10 +160,12 @@ FROM {_DUCK_REQUESTS} WHERE kind IN ('add_lead', 'add_member')
 
 
 def read_requests_job(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """Change requests of one kind as untyped form fields, one row per request."""
     return requests_of_kind(spark, tables_dir, kind)
 
 
 def read_requests_sql(kind: str) -> str:
+    """DuckDB SQL of read_requests for one kind."""
     return f"""
 SELECT DISTINCT seq, sent_at, actor_id, actor_role, actor_company_id, name, estimated_hours, chef_id,
        start_date, end_date, description, difficulty
@@ -163,6 +174,7 @@ FROM change_requests WHERE kind = '{kind}'
 
 
 def check_image_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image verdict of each request (dot, extension, size)."""
     r = read_requests(spark, tables_dir).filter(F.col("image_name").isNotNull())
     return r.select(
         "seq", "image_name", file_extension("image_name").alias("extension"),
@@ -184,6 +196,7 @@ FROM r
 
 
 def require_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required form fields that are absent or empty, per request."""
     return va.require_fields(read_requests(spark, tables_dir))
 
 
@@ -210,6 +223,7 @@ SELECT seq, kind, missing, CASE WHEN len(missing) > 0 THEN 'missing_data' END AS
 
 
 def apply_defaults_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Absent form fields filled with the kind's defaults."""
     return va.apply_defaults(read_requests(spark, tables_dir), scan_table(spark, tables_dir, "users"))
 
 
@@ -231,6 +245,7 @@ FROM r
 
 
 def check_date_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date order of new and edited projects."""
     return va.check_date_order(read_requests(spark, tables_dir), scan_table(spark, tables_dir, "projects"))
 
 
@@ -247,6 +262,7 @@ FROM b WHERE s IS NOT NULL AND e IS NOT NULL
 
 
 def check_unique_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails already taken by a user or an earlier request."""
     return va.check_unique(read_requests(spark, tables_dir), scan_table(spark, tables_dir, "users"))
 
 
@@ -261,6 +277,7 @@ FROM t LEFT JOIN f ON f.email = t.email
 
 
 def check_constraints_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Broken NOT NULL, range and enum rules per row of one table."""
     return va.check_constraints(scan_table(spark, tables_dir, table), table)
 
 
@@ -281,6 +298,7 @@ FROM ressource_profiles
 
 
 def scan_table_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """One table read under its fixed schema."""
     return scan_table(spark, tables_dir, table)
 
 

@@ -16,14 +16,17 @@ from teamload.sources.tables import load_tables, new_folder, scan_table, write_t
 
 
 def scale_features_job(spark: SparkSession, tables_dir: str, model: sc.ScoreModel = sc.STANDIN_MODEL) -> DataFrame:
+    """Members' five features standardised."""
     return sc.scale_features(scan_table(spark, tables_dir, "ressource_profiles"), model)
 
 
 def assign_cluster_job(spark: SparkSession, tables_dir: str, model: sc.ScoreModel = sc.STANDIN_MODEL) -> DataFrame:
+    """Nearest centroid in standardised space."""
     return sc.assign_cluster(scan_table(spark, tables_dir, "ressource_profiles"), model)
 
 
 def predict_score_job(spark: SparkSession, tables_dir: str, model: sc.ScoreModel = sc.STANDIN_MODEL) -> DataFrame:
+    """Raw linear prediction from features and cluster."""
     return sc.predict_score(scan_table(spark, tables_dir, "ressource_profiles"), model)
 
 
@@ -119,6 +122,7 @@ def fit_score_model(
 
 
 def model_to_json(model: sc.ScoreModel) -> str:
+    """Model parameters as JSON text."""
     return json.dumps({
         "features": list(model.features), "centers": list(model.centers), "scales": list(model.scales),
         "centroids": [list(c) for c in model.centroids], "weights": list(model.weights),
@@ -127,6 +131,7 @@ def model_to_json(model: sc.ScoreModel) -> str:
 
 
 def model_from_json(text: str) -> sc.ScoreModel:
+    """Model parameters from JSON text."""
     d = json.loads(text)
     return sc.ScoreModel(
         centers=tuple(d["centers"]), scales=tuple(d["scales"]),

@@ -24,10 +24,12 @@ _DUCK_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1
 
 
 def duck_date(column: str) -> str:
+    """DuckDB expression parsing a date column as strictly as parse_date."""
     return _DUCK_DATE.format(c=column)
 
 
 def open_projects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects whose stored status is planned or active."""
     projects = scan_table(spark, tables_dir, "projects")
     return wl.open_projects(projects).select("id", "chef_id", "company_id", "status", "estimated_hours")
 
@@ -39,6 +41,7 @@ WHERE status IN ('planned', 'active')
 
 
 def team_capacity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team size and summed weekly hours per lead with members."""
     return wl.team_capacity(scan_table(spark, tables_dir, "ressource_profiles"))
 
 
@@ -50,6 +53,7 @@ FROM ressource_profiles GROUP BY chef_id
 
 
 def open_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours, date envelope and unparseable-date flag of each lead's planned and active projects."""
     return wl.open_demand(scan_table(spark, tables_dir, "projects"))
 
 
@@ -98,6 +102,7 @@ FROM ratio
 
 
 def overload_watchlist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads whose open projects exceed capacity before the cap, with ratio and excess hours."""
     t = load_tables(spark, tables_dir, "users", "ressource_profiles", "projects")
     return wl.overload_watchlist(t["users"], t["ressource_profiles"], t["projects"])
 
@@ -111,6 +116,7 @@ FROM ratio WHERE loaded AND ratio > 100
 
 
 def workload_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of lead workload per company."""
     return wl.workload_percentiles(lead_workload_job(spark, tables_dir))
 
 
@@ -124,6 +130,7 @@ def advanced_projects(projects: DataFrame, as_of: date | str) -> DataFrame:
 
 
 def advance_status_job(spark: SparkSession, tables_dir: str, as_of: date | str) -> DataFrame:
+    """Status and countdown of every project moved forward to a date, never backward."""
     return advanced_projects(scan_table(spark, tables_dir, "projects"), as_of).select(
         "id", "status", "days_remaining"
     )
@@ -238,6 +245,7 @@ def stale_values_report(
 
 
 def stale_values_report_job(spark: SparkSession, tables_dir: str, as_of: date | str) -> DataFrame:
+    """How many stored status, countdown, workload and score values are out of date."""
     t = load_tables(spark, tables_dir, "projects", "users", "ressource_profiles", "chef_profiles")
     return stale_values_report(t["projects"], t["users"], t["ressource_profiles"], t["chef_profiles"], as_of)
 

@@ -46,6 +46,10 @@ def test_parse_numbers(spark):
     assert {r.v: r.x for r in rows} == doubles
     nan = _one_column(spark, ["NaN"]).select(parse_double("v").alias("x")).first().x
     assert nan != nan
+    signed = {"-Infinity": float("-inf"), "+Infinity": float("inf"), " -2.5e-1 ": -0.25, "5.": 5.0, "inf": None,
+              "nan": None, "1,5": None, "--1": None}
+    rows = _one_column(spark, list(signed)).select("v", parse_double("v").alias("x")).collect()
+    assert {r.v: r.x for r in rows} == signed
 
 
 def test_round2_matches_binary_rounding(spark):

@@ -40,3 +40,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     text = plan_text(lead_workload_job(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(role), EqualTo(role,CHEF)]" in text
     assert "ReadSchema: struct<id:bigint,role:string,company_id:bigint>" in text
+
+
+def test_maintenance_plans_have_no_pair_joins(spark, data_dir):
+    from teamload.plans.maintenance import request_outcomes
+
+    text = plan_text(request_outcomes(spark, f"{data_dir}/sf0.001", "2025-07-01"))
+    assert not any(j in text for j in FORBIDDEN_JOINS)
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text

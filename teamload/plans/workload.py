@@ -16,6 +16,7 @@ from teamload.functions.numeric import advance_status
 from teamload.functions.parsing import parse_date
 from teamload.operators import workload as wl
 from teamload.operators.scoring import STANDIN_MODEL, score_members
+from teamload.sources.catalog import TableSet
 from teamload.sources.tables import load_tables, new_folder, scan_table, write_table
 
 # Strict date parse in DuckDB, used by the SQL that states each job's result.
@@ -180,13 +181,19 @@ def refreshed_lead_profiles(
 def refresh_workload_job(
     spark: SparkSession, tables_dir: str, touched: DataFrame, out_dir: str | None = None
 ) -> DataFrame:
-    """Recompute stored workload of the touched leads only and write chef_profiles."""
-    t = load_tables(spark, tables_dir, "chef_profiles", "users", "ressource_profiles", "projects")
+    """Recompute stored workload of the touched leads only and write chef_profiles.
+
+    ``tables_dir`` may be a plain tables folder or a version folder; the
+    output folder holds the new lead profiles and a manifest of the full set.
+    """
+    current = TableSet.open(spark, tables_dir)
+    t = current.load(spark, "chef_profiles", "users", "ressource_profiles", "projects")
     fresh = refreshed_lead_profiles(
         t["chef_profiles"], t["users"], t["ressource_profiles"], t["projects"], touched
     )
     out_dir = out_dir or new_folder(spark, "refresh_workload")
     write_table(fresh, out_dir, "chef_profiles")
+    current.updated(out_dir, ["chef_profiles"]).save(spark, out_dir)
     return scan_table(spark, out_dir, "chef_profiles").select("id", "chef_id", "charge_affectee")
 
 
@@ -195,16 +202,19 @@ def refresh_portfolio_job(
 ) -> DataFrame:
     """Advance every project to ``as_of``, then recompute every lead's stored workload.
 
-    Writes ``projects`` and ``chef_profiles`` to a new folder and returns the
-    advanced projects' (id, status, days_remaining) read back. Idempotent for a
-    fixed ``as_of``: advancing an advanced table changes nothing.
+    Writes ``projects`` and ``chef_profiles`` to a new folder, with a manifest
+    of the full table set, and returns the advanced projects' (id, status,
+    days_remaining) read back. Idempotent for a fixed ``as_of``: refreshing
+    the refreshed set changes nothing.
     """
-    t = load_tables(spark, tables_dir, "projects", "users", "ressource_profiles", "chef_profiles")
+    current = TableSet.open(spark, tables_dir)
+    t = current.load(spark, "projects", "users", "ressource_profiles", "chef_profiles")
     out_dir = out_dir or new_folder(spark, "refresh_portfolio")
     write_table(advanced_projects(t["projects"], as_of), out_dir, "projects")
     advanced = scan_table(spark, out_dir, "projects")
     fresh = refreshed_lead_profiles(t["chef_profiles"], t["users"], t["ressource_profiles"], advanced)
     write_table(fresh, out_dir, "chef_profiles")
+    current.updated(out_dir, ["projects", "chef_profiles"]).save(spark, out_dir)
     return advanced.select("id", "status", "days_remaining")
 
 

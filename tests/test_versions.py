@@ -41,3 +41,15 @@ def test_ids_survive_deletes_across_batches(spark, data_dir):
     assert users.count() == before + 1
     # the source folder is never changed
     assert scan_table(spark, source, "users").count() == before
+
+
+def test_refresh_portfolio_is_idempotent(spark, data_dir):
+    from teamload.plans.workload import refresh_portfolio_job
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = sorted(refresh_portfolio_job(spark, f"{data_dir}/sf0.01", "2025-07-01", f"{root}/a").collect())
+    second = sorted(refresh_portfolio_job(spark, f"{root}/a", "2025-07-01", f"{root}/b").collect())
+    assert first == second
+    leads_a = sorted(TableSet.open(spark, f"{root}/a").read(spark, "chef_profiles").collect())
+    leads_b = sorted(TableSet.open(spark, f"{root}/b").read(spark, "chef_profiles").collect())
+    assert leads_a == leads_b

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from teamload.functions.parsing import parse_date
 from teamload.operators import integrity as ig
 from teamload.operators.validation import DATE_COLUMNS, violations
+from teamload.sources.catalog import COUNTERS, TableSet, write_counters
 from teamload.sources.schemas import SOURCE_TABLES
 from teamload.sources.tables import load_tables, new_folder, table_path, write_table
 
@@ -136,7 +137,10 @@ def cascade_delete_job(
     re-derives the levels above it. Returns (table, id) of every removed row.
     """
     out_dir = out_dir or new_folder(spark, "cascade_delete")
-    tables = source_tables(spark, tables_dir)
+    current = TableSet.open(spark, tables_dir)
+    tables = current.load(spark, *SOURCE_TABLES)
+    # ids of removed rows must stay used: keep the counters as they stood before
+    last_ids = current.last_ids(spark)
 
     def materialize(name: str, ids: DataFrame) -> DataFrame:
         write_table(ids, out_dir, f"_removed_{name}")
@@ -153,6 +157,8 @@ def cascade_delete_job(
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(write_kept, flagged.items()))
+    write_counters(spark, out_dir, last_ids)
+    current.updated(out_dir, [*SOURCE_TABLES, COUNTERS]).save(spark, out_dir)
     parts = [
         spark.read.parquet(table_path(out_dir, f"_removed_{name}")).select(F.lit(name).alias("table"), "id")
         for name in ig.CASCADE_ORDER

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamload.operators import scoring as sc
+from teamload.sources.catalog import TableSet
 from teamload.sources.tables import load_tables, new_folder, scan_table, write_table
 
 
@@ -37,12 +38,14 @@ def score_members_job(
 
     A member whose features are incomplete keeps the stored score.
     """
-    members = scan_table(spark, tables_dir, "ressource_profiles")
+    current = TableSet.open(spark, tables_dir)
+    members = current.read(spark, "ressource_profiles")
     scored = sc.score_members(members, model)
     new_score = F.coalesce(F.col("new_score"), F.col("score")).alias("score")
     out_dir = out_dir or new_folder(spark, "score_members")
     write_table(scored.select(*[new_score if c == "score" else F.col(c) for c in members.columns]),
                 out_dir, "ressource_profiles")
+    current.updated(out_dir, ["ressource_profiles"]).save(spark, out_dir)
     return scored.select("ressource_id", "cluster", "prediction", F.col("new_score").alias("score"))
 
 

@@ -20,6 +20,7 @@ def test_export_round_trip(spark, data_dir):
     assert counts["profile"] == rp.own_profile(t["users"], t["companies"], t["chef_profiles"],
                                                t["ressource_profiles"]).count()
     assert counts["roster"] == rp.company_roster(t["users"], t["chef_profiles"], t["ressource_profiles"]).count()
+    assert counts["project_list"] == rp.project_listing(t["projects"], t["users"]).count()
     # nulls are written, not dropped: every profile document names both profile objects
     first = next(f for f in sorted(os.listdir(f"{out}/profile")) if f.endswith(".json"))
     with open(f"{out}/profile/{first}") as fh:

@@ -31,7 +31,7 @@ from teamload.sources.tables import new_folder
 #: Words of a shingle, and the least similarity of a link in hundredths.
 WORDS, PERCENT = 5, 80
 #: A shingle is frequent if so many sets have it; only those reported by a task at least LOCAL times count.
-FREQUENT, LOCAL, FREQUENT_SHINGLES = 200, 5, 1_000_000
+FREQUENT, LOCAL, FREQUENT_SHINGLES = 10, 3, 1_000_000
 #: Shingles that are counted together, and sets compared in one task.
 COUNTED, BLOCK = 4_000_000, 2000
 TURNS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)

@@ -121,6 +121,8 @@ def region_members(documents: DataFrame, frequent: pd.DataFrame) -> DataFrame:
     by = np.argsort(shingles)
     shingles, places, pivots = shingles[by], places[by], frequent["pivot"].to_numpy().astype(np.int64)[by]
 
+    names = ["shingle", "key", "region", "size"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in text_slices(batch.column(0)):
@@ -128,25 +130,32 @@ def region_members(documents: DataFrame, frequent: pd.DataFrame) -> DataFrame:
                 sizes, key = set_keys(hashes, owner, b - a)
                 rank = np.arange(len(hashes)) - (np.cumsum(sizes) - sizes)[owner]
                 first = rank <= (sizes - -(-sizes * PERCENT // 100))[owner]
-                hashes, key = hashes[first], key[owner[first]]
+                early = (rank <= (sizes - -(-sizes * 2 * PERCENT // (100 + PERCENT)))[owner])[first]
+                hashes, key, size = hashes[first], key[owner[first]], sizes[owner[first]]
                 region, known = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
                 if len(shingles):
                     at = np.minimum(np.searchsorted(shingles, hashes), len(shingles) - 1)
                     known = shingles[at] == hashes
                     region = pivots[at]
                     again = np.unique(np.stack([region[known], key[known]]), axis=1)
-                    yield pa.RecordBatch.from_arrays([pa.nulls(again.shape[1], pa.int64()), pa.array(again[1]), pa.array(again[0])], ["shingle", "key", "region"])
+                    yield pa.RecordBatch.from_arrays([pa.nulls(again.shape[1], pa.int64()), pa.array(again[1]), pa.array(again[0]), pa.nulls(again.shape[1], pa.int64())], names)
                 light = ~known
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[light].view(np.int64)), pa.array(key[light]), pa.nulls(int(light.sum()), pa.int64())], ["shingle", "key", "region"]
+                    [pa.array(hashes[light].view(np.int64)), pa.array(key[light]), pa.nulls(int(light.sum()), pa.int64()), pa.array((size * 2 + early)[light])], names
                 )
 
     folder = new_folder(documents.sparkSession, "similarity-regions")
-    rows = documents.select("text").mapInArrow(run, "shingle long, key long, region long")
-    sharing = Window.partitionBy("shingle", F.when(F.col("shingle").isNull(), F.col("key")))
-    pivot = F.coalesce("region", F.min("key").over(sharing))
-    alone = F.col("region").isNull() & (F.min("key").over(sharing) == F.max("key").over(sharing))
-    rows.select(pivot.alias("region"), "key", alone.alias("alone")).filter("not alone").select("region", "key").distinct().write.parquet(folder)
+    rows = documents.select("text").mapInArrow(run, "shingle long, key long, region long, size long")
+    # Of a linked pair, the smaller set has a common shingle even earlier (odd sizes mark
+    # those), and the sizes are close. Rows without such a partner are left out.
+    sharing = Window.partitionBy("shingle", F.when(F.col("shingle").isNull(), F.col("key"))).orderBy("size", "key")
+    size, early = F.floor(F.col("size") / 2), F.col("size") % 2 == 1
+    smaller = F.last(F.when(early, size), ignorenulls=True).over(sharing.rowsBetween(Window.unboundedPreceding, -1))
+    larger = F.floor(F.lead("size").over(sharing) / 2)
+    partner = F.coalesce(smaller * 100 >= size * PERCENT, F.lit(False)) | F.coalesce(early & (larger * PERCENT <= size * 100), F.lit(False))
+    pivot = F.first("key").over(sharing.rowsBetween(Window.unboundedPreceding, 0))
+    placed = rows.select(F.coalesce("region", pivot).alias("region"), "key", (F.col("region").isNotNull() | partner).alias("meets"))
+    placed.filter("meets").select("region", "key").distinct().write.parquet(folder)
     return documents.sparkSession.read.parquet(folder)
 
 

@@ -111,6 +111,28 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     )
 
 
+def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """The given documents, all columns, with every secret in ``text`` replaced by ``mask``.
+
+    Spans that overlap are replaced together. Only the texts with a secret are
+    matched by id and text hash; all others stay as they are, null texts too.
+    """
+    found = find_secrets(documents).filter(F.size("spans") > 0).select(F.struct("doc_id", "text_hash").alias("key"), "spans").dropDuplicates(["key"])
+    rows = documents.select(F.struct("*").alias("document"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
+    text = F.col("document.text")
+
+    def step(done: Column, span: Column) -> Column:
+        before = F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int")), F.lit(mask))
+        out = F.when(span["start"] >= done["at"], before).otherwise(done["out"])
+        return F.struct(out.alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
+
+    begin = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
+    masked = F.aggregate("spans", begin, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
+    joined = rows.join(found.withColumnRenamed("key", "found_key"), F.col("key").eqNullSafe(F.col("found_key")), "left")
+    changed = F.when(F.col("spans").isNull(), text).otherwise(masked)
+    return joined.select(*[(changed if c == "text" else F.col("document").getField(c)).alias(c) for c in documents.columns])
+
+
 def secret_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and places of the secrets in every document."""
     found = find_secrets(read_corpus(spark, tables_dir, "documents"))

@@ -6,7 +6,7 @@ difference-cover sorting, only a sample of places is named and compared, and the
 others are settled through the sample:
 
 1. The sample is chosen by content. Each 100-byte string is assigned to the place
-   of its smallest 20-byte hash, so equal strings have equal samples. The run of
+   of its smallest 32-byte hash, so equal strings have equal samples. The run of
    strings around one sampled place is named by a hash of all its bytes.
 2. Equal names are sorted next to each other: all but the earliest repeat.
 3. Samples whose surroundings differ are the rest. Their strings, and only theirs,
@@ -26,8 +26,8 @@ from teamload.llm.corpus import mix, read_corpus, span_sums, text_slices
 from teamload.sources.tables import new_folder
 
 #: Bytes of a repeated string, and of the grams that choose the sample.
-LENGTH, GRAM = 100, 20
-#: Bits of the filter that holds the samples to compare one by one: a fixed 16 MB.
+LENGTH, GRAM = 100, 32
+#: Bits of the filter that marks the runs to compare string by string: a fixed 16 MB.
 FILTER_BITS = 1 << 27
 #: A place is the first byte, below a few bits that tell texts with the same id apart.
 FIRST_BITS = 40
@@ -105,11 +105,15 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     return judged.select("doc", "place", "run", F.when(~F.col("again"), F.col("anchor")).alias("anchor"))
 
 
-def repeated_strings(documents: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Single strings that repeat, among those around the given samples."""
-    bit = F.pmod(F.col("anchor"), F.lit(FILTER_BITS))
-    bits = anchors.select(F.floor(bit / 32).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int")).alias("bit"))
-    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+def repeated_strings(documents: DataFrame, runs: DataFrame) -> DataFrame:
+    """Single strings that repeat, among those of the given runs.
+
+    The runs are marked in a filter of fixed size. A run that is marked by chance
+    adds strings to compare, nothing else.
+    """
+    bit = F.pmod(F.col("anchor").bitwiseXOR(F.col("doc")).bitwiseXOR(F.col("place")), F.lit(FILTER_BITS))
+    bits = runs.select(F.floor(bit / 32).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int")).alias("bit"))
+    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow().to_pandas()
     held = np.zeros(FILTER_BITS // 32, np.uint32)
     held[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.uint32)
     shared = documents.sparkSession.sparkContext.broadcast(held)
@@ -119,7 +123,7 @@ def repeated_strings(documents: DataFrame, anchors: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for a, _, data, offsets in text_slices(batch.column(1)):
                 names, first, last, owner, texts, sums, down = sampled_runs(data, offsets)
-                bit = (names.view(np.int64) % FILTER_BITS).astype(np.int64)
+                bit = (names.view(np.int64) ^ ids[a + owner] ^ ((texts[owner] << FIRST_BITS) + first - offsets[owner])) % FILTER_BITS
                 some = shared.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1 == 1
                 first, count, owner = first[some], (last - first + 1)[some], owner[some]
                 at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)

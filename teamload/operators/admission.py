@@ -77,7 +77,7 @@ def check_admission(proposals: DataFrame, members: DataFrame, projects: DataFram
     first = F.least(F.col("first_start"), F.col("s"))
     last = F.greatest(F.col("last_end"), F.col("e"))
     days = day_diff(last, first) + F.lit(1)
-    ratio = load_ratio(F.col("H0") + F.col("hours"), F.col("W"), days)
+    ratio = load_ratio(F.col("H0").cast("double") + F.col("hours"), F.col("W"), days)
     capacity = F.col("W").cast("double") * (days.cast("double") / F.lit(7.0))
     static = static_verdict()
     verdict = (

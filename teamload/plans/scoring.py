@@ -103,15 +103,10 @@ def fit_score_model(
     scaler_model, kmeans_model = prep.stages[1], prep.stages[2]
     clustered = prep.transform(train).withColumn("cluster_f", F.col("cluster").cast("double"))
     reg_in = VectorAssembler(inputCols=[*sc.FEATURES, "cluster_f"], outputCol="reg").transform(clustered)
-    # Ratings are clipped to 0..100 like scores, so a rating at a bound only
-    # says "at least 100" (or "at most 0"); fitting the line to the unclipped
-    # ratings and clipping its predictions avoids the bias such rows bring.
-    # Huber loss keeps a few wild ratings from pulling the line.
-    inside = reg_in.filter((F.col("rating") > 0) & (F.col("rating") < 100))
-    fit_rows = reg_in if inside.isEmpty() else inside
+    # Every rating counts; Huber loss keeps a few wild ones from pulling the line.
     lr = LinearRegression(
         featuresCol="reg", labelCol="rating", loss="huber", solver="l-bfgs", regParam=0.0
-    ).fit(fit_rows)
+    ).fit(reg_in)
     coef = [float(c) for c in lr.coefficients]
     stds = [float(s) if float(s) > 0 else 1.0 for s in scaler_model.std]
     return sc.ScoreModel(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamload.llm.corpus import read_corpus
+from teamload.sources.tables import new_folder
 
 SPACE = r"[\x20\x09-\x0D]"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
@@ -95,22 +96,20 @@ def default_rules() -> list[Rule]:
 
 def order_rules(documents: DataFrame, rules: list[Rule], sample_rows: int = 1000) -> list[Rule]:
     """The rules by rejected documents per second, found on at most ``sample_rows`` documents."""
-    sample = text_measures(documents.limit(sample_rows)).persist()
+    folder = new_folder(documents.sparkSession, "quality-sample")
+    text_measures(documents.limit(sample_rows)).write.parquet(folder)
+    sample = documents.sparkSession.read.parquet(folder)
 
     def cost(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
         rejected = sample.agg(F.count_if(condition)).head()[0]
         return time.perf_counter() - began, rejected
 
-    try:
-        cost(F.lit(True))  # fills the sample
-        idle = cost(F.lit(True))[0]
-        gains = []
-        for rule in rules:
-            seconds, rejected = cost(rule.rejects)
-            gains.append(rejected / max(seconds - idle, 1e-3))
-    finally:
-        sample.unpersist()
+    idle = min(cost(F.lit(True))[0] for _ in range(2))
+    gains = []
+    for rule in rules:
+        seconds, rejected = cost(rule.rejects)
+        gains.append(rejected / max(seconds - idle, 1e-3))
     return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gains[i])]
 
 

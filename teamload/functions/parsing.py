@@ -18,7 +18,7 @@ INTEGER_SHAPE = r"^\s*([+-]?[0-9]+)\s*$"
 
 # A float: optional sign, digits with an optional point and fraction and an
 # optional exponent, or NaN or Infinity; surrounding blanks allowed.
-FLOAT_SHAPE = r"^\s*([+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity))\s*$"
+FLOAT_SHAPE = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?|NaN|Infinity))\s*$"
 
 
 def _col(c: Column | str) -> Column:

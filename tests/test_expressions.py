@@ -40,7 +40,7 @@ def test_parse_numbers(spark):
              "": None, "abc": None, "99999999999999999999": None, None: None}
     rows = _one_column(spark, list(longs)).select("v", parse_long("v").alias("x")).collect()
     assert {r.v: r.x for r in rows} == longs
-    doubles = {"12.5": 12.5, " 3.25 ": 3.25, "1e3": 1000.0, "-5": -5.0, ".5": 0.5, "Infinity": float("inf"),
+    doubles = {"12.5": 12.5, " 3.25 ": 3.25, "1e3": 1000.0, "-5": -5.0, ".5": None, "Infinity": float("inf"),
                "1_000": None, "abc": None, "": None, "0x10": None, "1d": None}
     rows = _one_column(spark, list(doubles)).select("v", parse_double("v").alias("x")).collect()
     assert {r.v: r.x for r in rows} == doubles

@@ -128,18 +128,28 @@ SELECT seq, kind, sent_at, row_number() OVER (ORDER BY seq)::BIGINT AS position
 """
 
 
+#: Groups whose estimate is below this are counted again exactly.
+RECOUNT_BELOW = 40
+
+
 def approx_active_requesters(requests: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct callers per company and UTC month of sending.
+    """Approximate distinct callers per company and UTC month of sending; small counts are exact.
 
     HyperLogLog++ sketches merge map-side, so a busy tenant costs one bounded
     sketch per task however many requests it sends; duplicate deliveries do
-    not change a distinct count, so the log is not deduplicated first.
+    not change a distinct count, so the log is not deduplicated first. Two
+    callers can share a sketch cell, so groups with a small estimate are
+    counted exactly; they hold few callers each by definition.
     """
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("sent_at") / F.lit(86_400_000_000)).cast("int"))
-    r = requests.filter(F.col("actor_company_id").isNotNull() & F.col("actor_id").isNotNull())
-    return r.groupBy(F.col("actor_company_id").alias("company_id"), F.trunc(utc_day, "month").alias("month")).agg(
-        F.approx_count_distinct("actor_id", relative_error).alias("actors")
+    callers = requests.filter(F.col("actor_company_id").isNotNull() & F.col("actor_id").isNotNull()).select(
+        F.col("actor_company_id").alias("company_id"), F.trunc(utc_day, "month").alias("month"), "actor_id"
     )
+    keys = ["company_id", "month"]
+    estimates = callers.groupBy(*keys).agg(F.approx_count_distinct("actor_id", relative_error).alias("estimate"))
+    small = estimates.filter(F.col("estimate") < RECOUNT_BELOW)
+    exact = callers.join(small, keys, "left_semi").distinct().groupBy(*keys).agg(F.count("actor_id").alias("exact"))
+    return estimates.join(exact, keys, "left").select(*keys, F.coalesce("exact", "estimate").alias("actors"))
 
 
 def approx_active_requesters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,3 +38,8 @@ def test_workload_percentiles_rank_bound(spark, data_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_small_caller_counts_are_exact(spark):
+    log = spark.range(3000 * 19).selectExpr("id % 3000 AS actor_company_id", "id AS actor_id", "timestamp '2025-03-04' AS sent_at")
+    assert requests.approx_active_requesters(log).filter("actors != 19").count() == 0

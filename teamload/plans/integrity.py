@@ -34,8 +34,8 @@ def ingest_source_tables(
     """Read the ten source tables under fixed schemas, check every rule, split and write.
 
     Each table is checked in one pass: rows breaking nothing go to the typed
-    table, rows breaking at least one rule go to ``<table>_quarantine`` with
-    their sorted violations. The source is scanned twice rather than staged,
+    table, rows breaking at least one rule go to ``<table>_quarantine`` only,
+    with their text as stored and their sorted violations. The source is scanned twice rather than staged,
     since a projection is cheaper than writing a copy. Returns every quarantined row as (table, id,
     violations), read back from what was written.
     """
@@ -46,7 +46,8 @@ def ingest_source_tables(
         checked = df.withColumn("violations", violations(name))
         clean = checked.filter(F.size("violations") == 0).drop("violations")
         write_table(typed_table(name, clean), out_dir, name)
-        write_table(typed_table(name, checked.filter(F.size("violations") > 0)), out_dir, f"{name}_quarantine")
+        # quarantined rows keep their text as sent, or the value that broke a rule would be lost
+        write_table(checked.filter(F.size("violations") > 0).drop("password"), out_dir, f"{name}_quarantine")
 
     # the ten tables are independent jobs, submitted side by side
     with ThreadPoolExecutor(max_workers=4) as pool:

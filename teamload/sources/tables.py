@@ -36,12 +36,14 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and lineage cuts.
 
     The cluster's checkpoint folder (``spark.checkpoint.dir``) is shared by all
-    executors; it is used when set. Otherwise the SQL warehouse folder is used,
-    which on a cluster is shared storage as well.
+    executors, and a cluster must set it. In local mode, where every task sees
+    the same disk, the SQL warehouse folder serves when it is unset.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -166,11 +166,23 @@ def status_map(companies: DataFrame, projects: DataFrame, name: str = "statuses"
     )
 
 
+def exact_mean(values: Column) -> Column:
+    """Mean that does not depend on the order of the rows.
+
+    Sums of doubles do, in the last digit, which can move a rounded mean. The
+    values are added as decimals instead, unless one of them is not finite or
+    too large for that.
+    """
+    decimals = values.try_cast("decimal(28,8)")
+    whole = F.count(decimals) == F.count(values)
+    return F.when(whole, F.try_sum(decimals).cast("double") / F.nullif(F.count(values), F.lit(0))).otherwise(F.avg(values))
+
+
 def average_workload(companies: DataFrame, users: DataFrame, chef_profiles: DataFrame) -> DataFrame:
     """Mean stored lead workload per company, idle leads included; 0 without any."""
     owners = users.select(F.col("id").alias("chef_id"), "company_id")
     avg = chef_profiles.join(owners, "chef_id", "inner").groupBy("company_id").agg(
-        F.avg("charge_affectee").alias("_avg")
+        exact_mean(F.col("charge_affectee")).alias("_avg")
     )
     return companies.select(F.col("id").alias("company_id")).join(avg, "company_id", "left").select(
         "company_id", F.coalesce(round2(F.col("_avg")), F.lit(0.0)).alias("average_charge")
@@ -191,6 +203,11 @@ def company_statistics(
 
 def company_roster(users: DataFrame, chef_profiles: DataFrame, members: DataFrame) -> DataFrame:
     """Flat roster: every CHEF user with profile and each member; leads without a team kept."""
+    return roster_lines(users, chef_profiles, members).drop("member_id")
+
+
+def roster_lines(users: DataFrame, chef_profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """The flat roster with ``member_id``, which a member keeps even when their user row is gone."""
     leads = users.filter(F.col("role") == "CHEF").select(
         "company_id", F.col("id").alias("chef_id"),
         F.col("first_name").alias("chef_first_name"), F.col("last_name").alias("chef_last_name"),
@@ -215,7 +232,7 @@ def company_roster(users: DataFrame, chef_profiles: DataFrame, members: DataFram
         .join(mem_users, F.col("_rid") == F.col("ressource_id"), "left")
     )
     return out.select(
-        "company_id", "chef_id", "chef_first_name", "chef_last_name", "chef_email", "chef_profile_img",
+        F.col("_rid").alias("member_id"), "company_id", "chef_id", "chef_first_name", "chef_last_name", "chef_email", "chef_profile_img",
         "chef_charge", "chef_disponibilite", "chef_score", "ressource_id", "ressource_first_name",
         "ressource_last_name", "ressource_email", "ressource_profile_img", "niveau_experience",
         "disponibilite_hebdo", "cout_horaire", "charge_affectee", "competence_moyenne", "ressource_score",

@@ -228,7 +228,7 @@ def average_workload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 AVERAGE_WORKLOAD_SQL = """
-WITH a AS (SELECT u.company_id, avg(cp.charge_affectee) AS m
+WITH a AS (SELECT u.company_id, sum(cp.charge_affectee::DECIMAL(28, 8))::DOUBLE / count(cp.charge_affectee) AS m
            FROM chef_profiles cp JOIN users u ON u.id = cp.chef_id GROUP BY u.company_id)
 SELECT c.id AS company_id, coalesce(printf('%.2f', a.m)::DOUBLE, 0.0) AS average_charge
 FROM companies c LEFT JOIN a ON a.company_id = c.id
@@ -262,7 +262,7 @@ def company_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 COMPANY_STATISTICS_SQL = f"""
 WITH {_DUCK_STATUS_MAP},
-a AS (SELECT u.company_id, avg(cp.charge_affectee) AS m
+a AS (SELECT u.company_id, sum(cp.charge_affectee::DECIMAL(28, 8))::DOUBLE / count(cp.charge_affectee) AS m
       FROM chef_profiles cp JOIN users u ON u.id = cp.chef_id GROUP BY u.company_id)
 SELECT c.id AS company_id,
        (SELECT count(*) FROM users u WHERE u.company_id = c.id AND u.role = 'CHEF')::BIGINT AS chefs,

@@ -25,22 +25,20 @@ REPORTS = ("roster", "project_list", "profile", "statistics")
 
 def roster_documents(users: DataFrame, chef_profiles: DataFrame, members: DataFrame) -> DataFrame:
     """One document per roster line: company, position, lead object and member object (null if none)."""
-    flat = rp.company_roster(users, chef_profiles, members)
+    flat = rp.roster_lines(users, chef_profiles, members)
     positions = rp.order_roster(users, members).select(
-        "chef_id", F.col("member_id").alias("ressource_id"), "position"
+        F.col("chef_id").alias("_lead"), F.col("member_id").alias("_member"), "position"
     )
     # leads without a team have a null member id on both sides
-    flat = flat.withColumn("_mid", F.coalesce(F.col("ressource_id"), F.lit(-1)))
-    positions = positions.withColumn("_mid", F.coalesce(F.col("ressource_id"), F.lit(-1))).drop("ressource_id")
-    j = flat.join(positions, ["chef_id", "_mid"], "left")
+    j = flat.join(positions, (F.col("chef_id") == F.col("_lead")) & F.col("member_id").eqNullSafe(F.col("_member")), "left")
     chef = F.struct(
         F.col("chef_id").alias("id"), F.col("chef_first_name").alias("first_name"),
         F.col("chef_last_name").alias("last_name"), F.col("chef_email").alias("email"),
         F.col("chef_profile_img").alias("profile_img"), F.col("chef_charge").alias("charge_affectee"),
         F.col("chef_disponibilite").alias("disponibilite_hebdo"), F.col("chef_score").alias("score"),
     )
-    member = F.when(F.col("ressource_id").isNotNull(), F.struct(
-        F.col("ressource_id").alias("id"), F.col("ressource_first_name").alias("first_name"),
+    member = F.when(F.col("member_id").isNotNull(), F.struct(
+        F.col("member_id").alias("id"), F.col("ressource_first_name").alias("first_name"),
         F.col("ressource_last_name").alias("last_name"), F.col("ressource_email").alias("email"),
         F.col("ressource_profile_img").alias("profile_img"), "niveau_experience", "disponibilite_hebdo",
         "cout_horaire", "charge_affectee", "competence_moyenne", F.col("ressource_score").alias("score"),

@@ -1,5 +1,6 @@
 """Worked cases of the maintenance operators on small tables built here."""
 
+import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from teamload.operators import reports as rp
 from teamload.operators import updates as up
 from teamload.operators.admission import check_edit_capacity
 from teamload.operators.integrity import find_orphans
+from teamload.operators.maintenance import resolve_two_keys
 from teamload.operators.scoring import STANDIN_MODEL
+from teamload.sources.exports import roster_documents
 from teamload.sources.schemas import CHANGE_REQUESTS, SOURCE_TABLES
 
 T0 = datetime(2024, 1, 1)
@@ -205,3 +208,34 @@ def test_repeated_keys_give_one_row_per_request(spark):
     got = authorize_changes(reqs, users, members, t["projects"]).collect()
     assert sorted((r.seq, r.reason) for r in got) == [(1, None), (2, None), (3, None)]
     assert len(lookup_by_key(reqs, users, t["projects"]).collect()) == 3
+
+
+def test_names_and_emails_shared_by_many_registrations(spark):
+    rng = random.Random(11)
+    cases = [[("P", "F"), ("M", "F"), ("N", "E"), ("M", "E")]]
+    cases += [[(rng.choice("PQRS"), rng.choice("EFGH")) for _ in range(12)] for _ in range(4)]
+    for case in cases:
+        names, emails, expected = set(), set(), {}
+        for seq, (name, email) in enumerate(case):
+            expected[seq] = "name_taken" if name in names else "email_taken" if email in emails else None
+            if expected[seq] is None:
+                names.add(name)
+                emails.add(email)
+        rows = spark.createDataFrame([(i, *keys) for i, keys in enumerate(case)], "seq long, company_name string, email string")
+        found = resolve_two_keys(rows, lambda frame: frame.checkpoint())
+        assert {r.seq: r.reason for r in found.collect()} == expected
+
+
+def test_one_company_name_goes_to_the_first_that_sent_it(spark):
+    rename = dict(kind="update_user", actor_role="RH", company_name="Same")
+    reqs = request(spark, [dict(rename, seq=1, actor_id=2, actor_company_id=2, target_id=2),
+                           dict(rename, seq=2, actor_id=1, actor_company_id=1, target_id=1)])
+    res = up.apply_update_users(tables(spark), reqs, STANDIN_MODEL)
+    assert {r.seq: r.reason for r in res.outcomes.collect()} == {1: None, 2: "name_taken"}
+    assert {r.id: r.name for r in res.tables["companies"].collect()} == {1: "Acme", 2: "Same"}
+
+
+def test_exported_member_without_user_row_keeps_its_figures(spark):
+    t = tables(spark)
+    docs = roster_documents(t["users"].filter("id != 101"), t["chef_profiles"], t["ressource_profiles"]).collect()
+    assert sorted((r.position, r.resource.id, r.resource.niveau_experience) for r in docs) == [(1, 100, 3), (2, 101, 5), (3, 200, 8)]

@@ -68,18 +68,17 @@ def text_measures(documents: DataFrame) -> DataFrame:
         lambda a: a["total"],
     )
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
-    return (
-        hashed.withColumns({"n_repeat_words": covered, "lines": lines})
-        .select(
-            "doc_id", "text",
-            F.size("words").cast("long").alias("n_words"),
-            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            F.size("lines").cast("long").alias("n_lines"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            "n_repeat_words",
-        )
+    counts = F.struct(
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        "n_repeat_words",
     )
+    # inline() keeps later filters on the counts above this point. Pushed below it, a
+    # filter would split the whole text again for every single window.
+    return hashed.withColumns({"n_repeat_words": covered, "lines": lines}).select("doc_id", "text", F.inline(F.array(counts)))
 
 
 def default_rules() -> list[Rule]:

@@ -23,8 +23,8 @@ def round2(c: Column | str) -> Column:
 
 
 def round0(c: Column | str) -> Column:
-    """Round to an integer, exact halves to the even neighbour."""
-    return F.bround(_col(c), 0).cast("bigint")
+    """Round to an integer, exact halves to the even neighbour; null beyond 64 bits."""
+    return F.bround(_col(c), 0).try_cast("bigint")
 
 
 def day_diff(end: Column | str, start: Column | str) -> Column:

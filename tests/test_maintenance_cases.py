@@ -175,6 +175,25 @@ def test_update_projects_cases(spark):
     assert sorted(r.chef_id for r in res.touched_leads.collect()) == [10]
 
 
+def test_project_edits_count_in_arrival_order(spark):
+    t = tables(spark)
+    edit = dict(kind="update_project", actor_role="RH", actor_company_id=1)
+    res = up.apply_update_projects(t, request(spark, [
+        dict(edit, seq=1, target_id=2, start_date="2024-02-20"),
+        dict(edit, seq=2, target_id=2, end_date="2024-02-10"),  # before the start that request 1 set
+        dict(edit, seq=3, target_id=2, estimated_hours="80", status="active"),  # 200 + 80 of 280 hours
+        dict(edit, seq=4, target_id=3, estimated_hours="60"),  # fitted before request 3
+        dict(edit, seq=5, target_id=1, estimated_hours="100"),
+        dict(edit, seq=6, target_id=3, estimated_hours="60"),
+        dict(edit, seq=7, target_id=3, estimated_hours="9223372036854775807"),
+    ]))
+    got = {r.seq: (r.reason, r.future_charge) for r in res.outcomes.filter("seq < 7").collect()}
+    assert got == {1: (None, None), 2: ("date_order", None), 3: (None, 100), 4: ("overloaded", 121), 5: (None, 64), 6: (None, 86)}
+    assert res.outcomes.filter("seq = 7").first().reason == "overloaded"
+    second = res.tables["projects"].filter("id = 2").first()
+    assert (second.start_date, second.end_date, second.duration_days, second.estimated_hours) == ("2024-02-20", "2024-02-28", 8, 80)
+
+
 def test_add_lead_default_hours(spark):
     t = tables(spark)
     reqs = request(spark, [

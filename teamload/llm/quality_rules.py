@@ -93,11 +93,19 @@ def default_rules() -> list[Rule]:
     ]
 
 
-def order_rules(documents: DataFrame, rules: list[Rule], sample_rows: int = 1000) -> list[Rule]:
-    """The rules by rejected documents per second, found on at most ``sample_rows`` documents."""
-    folder = new_folder(documents.sparkSession, "quality-sample")
-    text_measures(documents.limit(sample_rows)).write.parquet(folder)
-    sample = documents.sparkSession.read.parquet(folder)
+def order_rules(documents: DataFrame, rules: list[Rule], sample_rows: int = 1000, sample_bytes: int = 1 << 14) -> list[Rule]:
+    """The rules by rejected documents per second, found on a sample.
+
+    The sample is at most ``sample_rows`` texts of at most ``sample_bytes`` each. It is
+    fetched from the first partitions that have enough of them; ``limit`` would write as
+    many rows from every partition of the corpus.
+    """
+    spark = documents.sparkSession
+    texts = [row.text for row in documents.select("text").filter(F.octet_length("text") <= sample_bytes).take(sample_rows)]
+    fetched = spark.range(1).select(F.lit(0).alias("doc_id"), F.explode(F.lit(texts).cast("array<string>")).alias("text"))
+    folder = new_folder(spark, "quality-sample")
+    text_measures(fetched).write.parquet(folder)
+    sample = spark.read.parquet(folder)
 
     def cost(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()

@@ -25,6 +25,7 @@ JOBS = {
     "open_projects": workload.open_projects_job,
     "overload_watchlist": workload.overload_watchlist_job,
     "workload_percentiles": workload.workload_percentiles_job,
+    "project_effort": workload.project_effort_job,
     "company_statistics": reports.company_statistics_job,
     "company_roster": reports.company_roster_job,
     "team_roster": reports.team_roster_job,
@@ -52,6 +53,7 @@ JOBS = {
     "delete_projects": maintenance.delete_projects_job,
     "export_reports": exports.export_reports,
     "image_manifest": exports.image_manifest_job,
+    "audit_images": exports.audit_images_job,
 }
 
 # Jobs taking (spark, tables_dir, as_of).

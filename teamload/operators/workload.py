@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamload.functions.numeric import day_diff, round2
+from teamload.functions.numeric import advance_status, day_diff, round2
 from teamload.functions.parsing import parse_date
 
 OPEN_STATUSES = ("planned", "active")
@@ -41,17 +41,18 @@ def team_capacity(members: DataFrame) -> DataFrame:
     )
 
 
-def open_demand(projects: DataFrame) -> DataFrame:
+def open_demand(projects: DataFrame, *keys: str) -> DataFrame:
     """Hours and date envelope of each lead's open projects.
 
     (chef_id, projects, hours, first_start, last_end, bad_dates); the envelope
-    is taken over dates that parse, bad_dates flags any that does not.
+    is taken over dates that parse, bad_dates flags any that does not. Further
+    ``keys`` split a lead's projects, as the dates of an outlook do.
     """
     p = open_projects(projects).select(
-        "chef_id", "estimated_hours",
+        "chef_id", *keys, "estimated_hours",
         parse_date("start_date").alias("s"), parse_date("end_date").alias("e"),
     )
-    return p.groupBy("chef_id").agg(
+    return p.groupBy("chef_id", *keys).agg(
         F.count(F.lit(1)).alias("projects"),
         F.sum("estimated_hours").cast("bigint").alias("hours"),
         F.min("s").alias("first_start"),
@@ -66,16 +67,16 @@ def load_ratio(hours: Column, capacity: Column, days: Column) -> Column:
     return F.try_divide(hours.cast("double"), denominator) * F.lit(100.0)
 
 
-def lead_figures(leads: DataFrame, members: DataFrame, projects: DataFrame) -> DataFrame:
+def lead_figures(leads: DataFrame, members: DataFrame, projects: DataFrame, *keys: str) -> DataFrame:
     """Leads joined to their capacity and open demand, with the uncapped ratio.
 
-    ``leads`` needs ``chef_id``; adds team_size, weekly_capacity, hours,
+    ``leads`` needs ``chef_id`` and ``keys``; adds team_size, weekly_capacity, open_projects, hours,
     first_start, last_end, bad_dates, days, ratio (null when not computable)
     and ``loaded`` (true when every condition for a non-zero workload holds).
     """
     cap = team_capacity(members)
-    dem = open_demand(projects).drop("projects")
-    out = leads.join(cap, "chef_id", "left").join(dem, "chef_id", "left")
+    dem = open_demand(projects, *keys).withColumnRenamed("projects", "open_projects")
+    out = leads.join(cap, "chef_id", "left").join(dem, ["chef_id", *keys], "left")
     days = day_diff(F.col("last_end"), F.col("first_start")) + F.lit(1)
     loaded = (
         F.col("team_size").isNotNull()
@@ -109,6 +110,40 @@ def lead_workload(users: DataFrame, members: DataFrame, projects: DataFrame) ->
     return f.select("chef_id", "company_id", workload_charge(F.col("ratio"), F.col("loaded")).alias("charge"))
 
 
+def workload_outlook(users: DataFrame, members: DataFrame, projects: DataFrame, dates: list[str]) -> DataFrame:
+    """Workload of every CHEF user on each of ``dates``, with projects advanced to that date.
+
+    (as_of, chef_id, company_id, open_projects, charge). Projects are repeated
+    once per date and summed up per lead and date before they are shuffled.
+    """
+    days = F.explode(F.array(*[F.lit(str(d)).cast("date") for d in dict.fromkeys(dates)])).alias("as_of")
+    dated = projects.select("chef_id", "estimated_hours", "start_date", "end_date", "status", "days_remaining", days)
+    status, _ = advance_status(
+        F.col("status"), parse_date("start_date"), parse_date("end_date"), F.col("as_of"), F.col("days_remaining"))
+    f = lead_figures(chef_users(users).select("*", days), members, dated.withColumn("status", status), "as_of")
+    return f.select(
+        "as_of", "chef_id", "company_id", F.coalesce("open_projects", F.lit(0)).cast("bigint").alias("open_projects"),
+        workload_charge(F.col("ratio"), F.col("loaded")).alias("charge"),
+    )
+
+
+def project_effort(projects: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Estimated hours of every project beside the hours its tasks planned and took.
+
+    ``used_percent`` is the share of the estimate that was really used, not
+    capped; null when the estimate is 0. Projects without tasks show zeros.
+    """
+    hours = lambda c: F.sum(F.coalesce(F.col(c), F.lit(0.0)))
+    done = tasks.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("tasks"), F.count_if(F.col("status") == "done").alias("done_tasks"),
+        hours("estimated_hours").alias("task_hours"), hours("actual_hours").alias("actual_hours"),
+    )
+    p = projects.select(F.col("id").alias("project_id"), "company_id", "chef_id", "estimated_hours")
+    p = p.join(done, "project_id", "left").fillna(0, ["tasks", "done_tasks", "task_hours", "actual_hours"])
+    used = F.try_divide(F.col("actual_hours"), F.col("estimated_hours").cast("double")) * F.lit(100.0)
+    return p.withColumn("used_percent", used)
+
+
 def overload_watchlist(users: DataFrame, members: DataFrame, projects: DataFrame) -> DataFrame:
     """Leads whose open projects exceed team capacity before the 100 cap.
 

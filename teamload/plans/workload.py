@@ -116,6 +116,18 @@ FROM ratio WHERE loaded AND ratio > 100
 """
 
 
+def workload_outlook_job(spark: SparkSession, tables_dir: str, dates: list[str]) -> DataFrame:
+    """Workload of every lead on a series of dates, to see when teams fill up or fall idle."""
+    t = load_tables(spark, tables_dir, "users", "ressource_profiles", "projects")
+    return wl.workload_outlook(t["users"], t["ressource_profiles"], t["projects"], dates)
+
+
+def project_effort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated hours of every project beside the hours its tasks planned and took."""
+    t = load_tables(spark, tables_dir, "projects", "tasks")
+    return wl.project_effort(t["projects"], t["tasks"])
+
+
 def workload_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of lead workload per company."""
     return wl.workload_percentiles(lead_workload_job(spark, tables_dir))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from teamload.functions.files import check_image, file_extension
 from teamload.operators import reports as rp
-from teamload.sources.tables import load_tables, new_folder, read_requests
+from teamload.sources.tables import load_tables, new_folder, read_requests, scan_table, table_path
 
 REPORTS = ("roster", "project_list", "profile", "statistics")
 
@@ -109,6 +109,26 @@ def image_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return image_manifest(read_requests(spark, tables_dir))
 
 
+def audit_images(images: DataFrame, users: DataFrame) -> DataFrame:
+    """Image names found in the upload folder or in user rows: (name, state, files, users, bytes).
+
+    ``state`` is used, unused (no user has the image) or missing (there is no
+    file). Both sides are counted per name before they are joined.
+    """
+    files = images.groupBy(F.substring_index("path", "/", -1).alias("name")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    shown = users.filter(F.col("profile_img") != "").groupBy(F.col("profile_img").alias("name")).agg(
+        F.count(F.lit(1)).alias("users"))
+    both = files.join(shown, "name", "full").fillna(0, ["files", "users", "bytes"])
+    state = F.when(F.col("users") == 0, "unused").when(F.col("files") == 0, "missing").otherwise("used")
+    return both.select("name", state.alias("state"), "files", "users", "bytes")
+
+
+def audit_images_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload folder against profile images: files nobody uses, and images whose file is lost."""
+    return audit_images(spark.read.parquet(table_path(tables_dir, "images")), scan_table(spark, tables_dir, "users"))
+
+
 def image_folder_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest of image files in a folder: (path, length, reason, stored_name).
 

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from teamload.llm.corpus import byte_values, id_remainder, read_corpus, text_slices, words_of
 from teamload.sources.tables import new_folder
 
-CLASSES, BUCKETS, FEATURES = 48, 4096, 3
+CLASSES, BUCKETS, FEATURES = 64, 4096, 3
 #: Rounds of training, each on its own share of the documents, and tokens of a gradient step.
-ROUNDS, BATCH, RATE = 2, 4096, 0.5
+ROUNDS, BATCH, RATE = 2, 16_384, 0.5
 #: Words whose counts every task holds; the counts of all others are joined.
 HELD_WORDS = 500_000
 #: Weights are added up in blocks of so many rows.
@@ -83,13 +83,12 @@ def train_round(documents: DataFrame, weights: np.ndarray) -> np.ndarray:
                     part = rows[:, a : a + BATCH]
                     slope = class_chances(own, part)
                     slope[np.arange(part.shape[1]), classes[a : a + BATCH]] -= 1
-                    # Each step moves the weights of one feature; the next batch sees the change.
-                    row = part[(a // BATCH) % FEATURES].astype(np.int16)
-                    by = np.argsort(row, kind="stable")
-                    new = np.flatnonzero(np.append(True, np.diff(row[by])))
-                    change, touched = np.add.reduceat(slope[by], new), row[by][new]
-                    squares[touched] += (change**2).sum(1)
-                    own[touched] -= RATE * change / np.sqrt(squares[touched])[:, None]
+                    for row in part.astype(np.int16):
+                        by = np.argsort(row, kind="stable")
+                        new = np.flatnonzero(np.append(True, np.diff(row[by])))
+                        change, touched = np.add.reduceat(slope[by], new), row[by][new]
+                        squares[touched] += (change**2).sum(1)
+                        own[touched] -= RATE * change / np.sqrt(squares[touched])[:, None]
                 seen += len(tokens)
         own *= seen
         blocks = [own[a : a + BLOCK].tobytes() for a in range(0, len(own), BLOCK)] if seen else []

@@ -73,11 +73,12 @@ def sampled_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
 
 
 def earliest(names: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Which rows are the earliest with their name."""
+    """Which rows are at the earliest place with their name; a document that comes twice has each place twice."""
     by = np.lexsort((place, doc, names))
     new = np.append(True, names[by][1:] != names[by][:-1])[: len(by)]
+    first = by[new][np.cumsum(new) - 1]
     result = np.zeros(len(by), bool)
-    result[by[new]] = True
+    result[by] = (doc[by] == doc[first]) & (place[by] == place[first])
     return result
 
 
@@ -99,9 +100,12 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
 
     rows = documents.mapInArrow(run, f"anchor long, context long, {RANGES}, known boolean").withColumn("same", F.when(F.col("known"), None).otherwise(F.col("context")))
     alike = Window.partitionBy("anchor")
-    again = F.col("known") | F.coalesce(F.lag("same").over(alike.orderBy("context", "doc", "place")) == F.col("same"), F.lit(False))
+    # Rows at the same place have the same rank, so copies of a document don't repeat each other.
+    again = F.col("known") | (F.rank().over(Window.partitionBy("anchor", "context").orderBy("doc", "place")) > 1)
     differs = F.min("same").over(alike) != F.max("same").over(alike)
-    judged = rows.withColumns({"again": again, "differs": F.coalesce(differs, F.lit(False))}).filter("again or differs")
+    # Dealt by anchor once, for both windows.
+    ranked = rows.repartition("anchor").withColumn("again", again)
+    judged = ranked.withColumn("differs", F.coalesce(differs, F.lit(False))).filter("again or differs")
     return judged.select("doc", "place", "run", F.when(~F.col("again"), F.col("anchor")).alias("anchor"))
 
 
@@ -136,7 +140,7 @@ def repeated_strings(documents: DataFrame, runs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(~new)], ["string", "doc", "place", "known"])
 
     rows = documents.mapInArrow(run, "string long, doc long, place long, known boolean")
-    order = F.row_number().over(Window.partitionBy("string").orderBy("known", "doc", "place"))
+    order = F.rank().over(Window.partitionBy("string").orderBy("known", "doc", "place"))
     return rows.withColumn("order", order).filter("known or order > 1").select("doc", "place", F.lit(1).cast("long").alias("run"))
 
 

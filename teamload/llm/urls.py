@@ -17,7 +17,7 @@ from teamload.llm.corpus import lower_ascii, read_corpus
 
 
 class UrlRule(NamedTuple):
-    """A verdict for URLs whose host and path match ``pattern``; ``tokens`` are whole words of every match."""
+    """A verdict for URLs whose host and path match ``pattern``; ``tokens`` are words of every match, whole or up to a digit."""
 
     name: str
     verdict: str
@@ -55,8 +55,10 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def url_tokens(target: Column) -> Column:
-    """Distinct runs of ASCII letters and digits in lower case."""
-    return F.array_distinct(F.split(F.lower(target), "[^a-z0-9]+"))
+    """Distinct runs of ASCII letters and digits in lower case, and the letters that such a run begins with."""
+    lower = F.lower(target)
+    letters = F.regexp_extract_all(lower, F.lit("(?<![a-z0-9])[a-z]+(?=[0-9])"), F.lit(0))
+    return F.array_distinct(F.concat(F.split(lower, "[^a-z0-9]+"), letters))
 
 
 def index_rules(targets: DataFrame, rules: list[UrlRule]) -> dict[str, list[int]]:

@@ -2,8 +2,8 @@
 
 Some patterns are strong enough to report by themselves. Others, such as a
 40-character key or a service address, are everywhere in clean text. Those weak
-parts are joined with access identifiers whose place in the same text is near,
-and only reported when a complementary part lies within the scope.
+parts are joined with the identifiers, secrets and addresses whose place in the
+same text is near, and only reported when a complementary part lies within the scope.
 """
 
 from __future__ import annotations
@@ -32,12 +32,15 @@ STRONG = [
     Pattern("access", "AKIA[A-Z0-9]+", 0, 16),
     Pattern("hex", "[0-9a-f]{32,}", 0, 32),
 ]
-#: Reported near an access identifier only: a bare 40-character key, and the address of a service.
+#: Reported near a complementary part only: a bare 40-character key, and the address of a service.
 WEAK = [
     Pattern("key", r"(?<![A-Za-z0-9+/=_-])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])(?=[A-Za-z+/]{0,39}[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
     Pattern("endpoint", r"""(?:https?|s3|ftp|postgres|mysql|redis|mongodb)://[^\s"'<>]+""", 0, 8),
 ]
-#: Characters around an access identifier in which its other parts are looked for.
+#: What each kind gives of an access; parts with different roles complement each other. Long hex
+#: numbers have none, since checksums stand beside download addresses.
+ROLES = {"access": "identifier", "assign": "secret", "key": "secret", "endpoint": "endpoint"}
+#: Characters around a part in which the others are looked for.
 SCOPE = 400
 
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string>"
@@ -71,19 +74,20 @@ def written(spans: Column) -> Column:
 
 
 def link_parts(found: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """Weak spans with an access identifier of the same ``row`` at most ``scope`` characters away.
+    """Weak spans with a part of another role in the same ``row`` at most ``scope`` characters away.
 
-    The join is on stretches of the text as long as the scope: identifiers are
-    put into their own stretch and both neighbours, so a text full of parts is
-    many small groups.
+    The join is on stretches of the text as long as the scope: every part is put
+    into its own stretch and both neighbours, so a text full of parts is many
+    small groups.
     """
-    spans = lambda column: found.select("row", F.inline(column))
     stretch = F.floor(F.col("start") / scope)
     near = F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch")
-    ids = spans("strong").filter(F.col("kind") == "access").select("row", F.col("start").alias("id_start"), near)
-    weak = spans("weak").withColumn("stretch", stretch)
-    close = F.abs(F.col("start") - F.col("id_start")) <= scope
-    linked = weak.join(ids, ["row", "stretch"]).filter(close).select("row", F.struct("start", "rank", "end", "kind").alias("span"))
+    role = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])[F.col("kind")]
+    parts = found.filter(F.size("weak") > 0).select("row", F.inline(F.concat("strong", "weak"))).withColumn("role", role)
+    others = parts.filter("role is not null").select("row", F.col("start").alias("other_start"), F.col("role").alias("other_role"), near)
+    weak = found.select("row", F.inline("weak")).withColumns({"stretch": stretch, "role": role})
+    close = (F.abs(F.col("start") - F.col("other_start")) <= scope) & (F.col("role") != F.col("other_role"))
+    linked = weak.join(others, ["row", "stretch"]).filter(close).select("row", F.struct("start", "rank", "end", "kind").alias("span"))
     return linked.groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("linked"))
 
 
@@ -101,7 +105,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     strong, weak = each(STRONG, 0), each(WEAK, len(STRONG))
     folder = new_folder(spark, "secrets")
     texts = documents.select("doc_id", text.alias("text"), F.xxhash64("text").alias("text_hash"))
-    parts = texts.select("doc_id", "text_hash", strong.alias("strong"), F.when(F.col("text").contains("AKIA"), weak).alias("weak"))
+    parts = texts.select("doc_id", "text_hash", strong.alias("strong"), weak.alias("weak"))
     parts.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     found = spark.read.parquet(folder)
     linked = found.join(link_parts(found), "row", "left")

@@ -28,27 +28,29 @@ from teamload.sources.tables import new_folder
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's token that the rank file leaves out.
+SPECIAL = {"<|endoftext|>": 50256}
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACES = PIECES + ", sequence_id long, offset long"
 
 
 @lru_cache(maxsize=1)
 def encoder(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary; text that looks like a special token is ordinary text."""
+    """The byte-level vocabulary with its special token."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def token_pieces(documents: DataFrame, ranks_file: str, size: int, end_id: int) -> DataFrame:
     """Each document's ids and an end id, cut every ``size`` ids; a null text has the end id only."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode_ordinary
+        encoding = encoder(ranks_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 rows += [
                     (doc_id, at, len(part := ids[at : at + size]), zlib.crc32(part.tobytes()), len(ids))
                     for at in range(0, len(ids), size)

@@ -8,16 +8,15 @@ Jaccard distance is a metric, so documents can be joined region by region:
    A set belongs to the regions of all its pivots, so sets near a border are
    replicated and a linked pair always meets in a region. Sets alone are done.
 3. Within a region, distances to the pivot bound all others by the triangle
-   inequality. Further sets become pivots of what is left until all pairs that
-   are not yet in one group have been compared or ruled out. Large regions are
-   split into blocks that meet pairwise.
+   inequality. All pairs that this leaves are compared, and each link is counted
+   in one region only. Large regions are split into blocks that meet pairwise.
 
 Equal sets are one member throughout, however many documents have them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -159,46 +158,67 @@ def region_members(documents: DataFrame, frequent: pd.DataFrame) -> DataFrame:
     return documents.sparkSession.read.parquet(folder)
 
 
-def linked(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Group number of each set, for sets of one region given as shingles and their owners."""
-    _, codes = np.unique(hashes, return_inverse=True)
+def shared_with(values: np.ndarray, sizes: np.ndarray) -> Callable[[int, int, int], np.ndarray]:
+    """Counts the values that set i shares with each of the sets from a to b; no set is empty."""
+    _, codes = np.unique(values, return_inverse=True)
     marked = np.zeros(codes.max(initial=0) + 1, np.int64)
     starts = np.cumsum(sizes) - sizes
 
     def common(i: int, a: int, b: int) -> np.ndarray:
-        """Shingles that set i shares with the sets from a to b."""
         own = codes[starts[i] : starts[i] + sizes[i]]
         marked[own] = 1
         shared = np.add.reduceat(marked[codes[starts[a] : starts[b - 1] + sizes[b - 1]]], starts[a:b] - starts[a])
         marked[own] = 0
         return shared
 
+    return common
+
+
+def reordered(values: np.ndarray, sizes: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """The values of the sets, with the sets in another order."""
+    starts = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts[by] - (np.cumsum(sizes[by]) - sizes[by]), sizes[by]) + np.arange(len(values))]
+
+
+def linked(hashes: np.ndarray, sizes: np.ndarray, copies: np.ndarray, earlier: list[np.ndarray], block: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group number of each set of one region, and the documents it is linked to by the pairs counted here.
+
+    ``copies`` has the number of documents of each set. A pair is counted in the
+    first region where it meets, so not if the sets share one of the ``earlier``
+    regions, and sets of one ``block`` only where ``alone`` says so.
+    """
     total = len(sizes)
-    shared = common(0, 0, total)
+    shared = shared_with(hashes, sizes)(0, 0, total)
     distance = 1 - shared / (sizes + sizes[0] - shared)
     by = np.argsort(distance, kind="stable")
-    at = np.repeat(starts[by] - (np.cumsum(sizes[by]) - sizes[by]), sizes[by]) + np.arange(len(codes))
-    codes, sizes, distance = codes[at], sizes[by], distance[by]
-    starts = np.cumsum(sizes) - sizes
-    group, waiting = np.arange(total), np.ones(total, bool)
-    reach = 1 - PERCENT / 100 + 1e-9
-    while len(left := np.flatnonzero(waiting)):
-        names, number = np.unique(group[left], return_inverse=True)
-        if len(names) == 1:
-            break
-        i = left[0] if left[0] == 0 else left[np.argmin(np.bincount(number)[number])]
-        a, b = np.searchsorted(distance, distance[i] - reach), np.searchsorted(distance, distance[i] + reach, "right")
-        shared = common(i, a, b)
-        near = a + np.flatnonzero(100 * shared >= PERCENT * (sizes[a:b] + sizes[i] - shared))
-        group[np.isin(group, group[near])] = group[i]
-        waiting[i] = False
-    result = np.empty(total, np.int64)
-    result[by] = group
-    return result
+    common = shared_with(reordered(hashes, sizes, by), sizes[by])
+    # A number of its own keeps every set's list of regions from being empty.
+    regions = np.unique(np.concatenate(earlier), return_inverse=True)[1] + total
+    lengths = np.array([len(x) for x in earlier]) + 1
+    regions = np.insert(regions, np.cumsum(lengths - 1) - (lengths - 1), np.arange(total))
+    met = shared_with(reordered(regions, lengths, by), lengths[by])
+    sizes, distance, copies, block, alone = sizes[by], distance[by], copies[by], block[by], alone[by]
+    group, links = np.arange(total), np.zeros(total, np.int64)
+    ends = np.searchsorted(distance, distance + (1 - PERCENT / 100 + 1e-9), "right")
+    for i, end in enumerate(ends):
+        if end <= i + 1:
+            continue
+        shared = common(i, i + 1, end)
+        near = i + 1 + np.flatnonzero(100 * shared >= PERCENT * (sizes[i + 1 : end] + sizes[i] - shared))
+        if not len(near):
+            continue
+        if (group[near] != group[i]).any():
+            group[np.isin(group, group[near])] = group[i]
+        counted = near[(met(i, near[0], near[-1] + 1)[near - near[0]] == 0) & ((block[near] != block[i]) | alone[i])]
+        links[i] += copies[counted].sum()
+        links[counted] += copies[i]
+    result, number = np.empty(total, np.int64), np.empty(total, np.int64)
+    result[by], number[by] = group, links
+    return result, number
 
 
 def region_links(documents: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of set keys that tie the groups found in every region together."""
+    """Pairs of set keys (a, b) that tie the groups found in every region together, with the links of a counted there."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         parts = [
@@ -208,14 +228,20 @@ def region_links(documents: DataFrame, members: DataFrame, sets: DataFrame) -> D
         ]
         hashes, owner = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
         sizes, key = set_keys(hashes, owner, len(rows))
-        _, one = np.unique(key, return_index=True)
-        one = np.sort(one[sizes[one] > 0])
+        # Other texts with the id of a member come along; only the members count.
+        member = np.flatnonzero(key == rows["key"].to_numpy())
+        one = np.sort(member[np.unique(key[member], return_index=True)[1]])
         chosen = np.isin(owner, one)
         if len(one) < 2:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        group, key = linked(hashes[chosen], owner[chosen], sizes[one]), key[one]
+            return pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
+        rows, key = rows.iloc[one], key[one]
+        region, low, high = (rows[c].iloc[0] for c in ("region", "low", "high"))
+        block = rows["own"].to_numpy()
+        alone = (low == high) | ((low == 0) & ((block == high) | (high == 1)))
+        earlier = [x[x < region] for x in rows["regions"]]
+        group, links = linked(hashes[chosen], sizes[one], rows["copies"].to_numpy(), earlier, block, alone)
         least = pd.Series(key).groupby(group).transform("min").to_numpy()
-        return pd.DataFrame({"a": key, "b": least})[key != least]
+        return pd.DataFrame({"a": key, "b": least, "links": links})[(key != least) | (links > 0)]
 
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     sized = members.join(members.groupBy("region").count().filter("count > 1"), "region").withColumn("blocks", blocks)
@@ -225,12 +251,13 @@ def region_links(documents: DataFrame, members: DataFrame, sets: DataFrame) -> D
     met = sized.withColumn("own", own).withColumn("other", other)
     low = F.when(F.col("blocks") < 3, 0).otherwise(F.least("own", "other"))
     high = F.when(F.col("blocks") < 3, 0).otherwise(F.greatest("own", "other"))
-    placed = met.select("key", "region", low.alias("low"), high.alias("high")).join(sets.select("key", "first_id"), "key")
+    regions = members.groupBy("key").agg(F.collect_list("region").alias("regions"))
+    placed = met.select("key", "region", "own", low.alias("low"), high.alias("high")).join(sets.join(regions, "key"), "key")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return (
         placed.join(texts, placed.first_id.eqNullSafe(texts.doc_id))
-        .select("region", "low", "high", "text")
-        .groupBy("region", "low", "high").applyInPandas(link, "a long, b long")
+        .select("region", "low", "high", "own", "key", "copies", "regions", "text")
+        .groupBy("region", "low", "high").applyInPandas(link, "a long, b long, links long")
     )
 
 
@@ -257,9 +284,10 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
-    """Every document with the size of its shingle set and the group it is linked into.
+    """Every document with the size of its shingle set, the group it is linked into and its number of links.
 
-    ``component_id`` is the smallest ``doc_id`` of the group. Null and wordless
+    ``component_id`` is the smallest ``doc_id`` of the group, and ``n_links`` the
+    number of other documents that are similar enough themselves. Null and wordless
     texts have no shingles and are alone. Takes ``doc_id`` and ``text`` and
     returns one row for each input row.
     """
@@ -271,13 +299,19 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     counts = summary.filter("shingle is not null").groupBy("shingle").agg(F.sum("sets").alias("sets"), F.min("key").alias("pivot"))
     frequent = counts.filter(F.col("sets") >= FREQUENT).orderBy(F.desc("sets"), "shingle").limit(FREQUENT_SHINGLES).toPandas()
 
-    sets = rows.filter("size > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    groups = components(spark, region_links(documents, region_members(documents, frequent), sets))
+    sets = rows.filter("size > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    found = new_folder(spark, "similarity-links")
+    region_links(documents, region_members(documents, frequent), sets).write.parquet(found)
+    links = spark.read.parquet(found)
+    groups = components(spark, links.filter("a != b").select("a", "b"))
+    number = links.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
     named = sets.join(groups.withColumnRenamed("a", "key"), "key", "left").withColumn("group", F.coalesce("b", "key"))
     smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    keyed = named.join(smallest, "group").select("key", "component_id")
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    keyed = named.join(smallest, "group").join(number, "key", "left").select("key", "component_id", n_links.alias("n_links"))
     return rows.join(keyed, "key", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 

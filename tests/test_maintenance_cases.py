@@ -10,7 +10,8 @@ from teamload.operators import reports as rp
 from teamload.operators import updates as up
 from teamload.operators.admission import check_edit_capacity
 from teamload.operators.integrity import find_orphans
-from teamload.operators.maintenance import resolve_two_keys
+from teamload.operators.claims import judge_claims
+from teamload.operators.maintenance import registration_claims
 from teamload.operators.scoring import STANDIN_MODEL
 from teamload.sources.exports import roster_documents
 from teamload.sources.schemas import CHANGE_REQUESTS, SOURCE_TABLES
@@ -241,7 +242,7 @@ def test_names_and_emails_shared_by_many_registrations(spark):
                 names.add(name)
                 emails.add(email)
         rows = spark.createDataFrame([(i, *keys) for i, keys in enumerate(case)], "seq long, company_name string, email string")
-        found = resolve_two_keys(rows, lambda frame: frame.checkpoint())
+        found = judge_claims(registration_claims(rows), *[spark.createDataFrame([], f"id long, {c} string") for c in ("email", "name")])
         assert {r.seq: r.reason for r in found.collect()} == expected
 
 

@@ -79,10 +79,10 @@ def grow(nodes: DataFrame, tallest: int, folder: str) -> DataFrame:
 def descend(roots: DataFrame, records: DataFrame, requests: DataFrame, tallest: int) -> DataFrame:
     """The requests (tree, place, ...) with the path of neighbours from the root of their tree.
 
-    ``roots`` has the digest, the height and the path so far of each tree.
+    ``roots`` has the place (0), the digest, the height and the path so far of each tree.
     """
     known = records.filter(F.size("levels") > 1).select(F.col("digest").alias("at"), "levels").dropDuplicates(["at"])
-    reached = roots.withColumn("block", F.lit(0).cast("long"))
+    reached = roots.withColumnRenamed("place", "block")
     for turn in reversed(range(max(1, -(-tallest // LEVELS)))):
         # A lower tree waits at its root until the digits that it has are next.
         inside = reached.withColumn("at", F.when(F.col("height") > turn * LEVELS, F.col("digest"))).join(known, "at", "left")
@@ -135,12 +135,12 @@ def document_proofs(documents: DataFrame) -> DataFrame:
 
     count, tallest = trees.agg(F.count("*"), F.coalesce(F.max("height"), F.lit(0))).head()
     records = grow(leaves.select("tree", "place", "height", "digest"), tallest, f"{folder}/records")
-    subroots = records.filter("height <= 0").select("tree", F.col("digest").alias("subroot"))
+    subroots = records.filter("height <= 0").select("tree", "place", F.col("digest").alias("subroot"))
     top = max(count - 1, 0).bit_length()
     nodes = subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), F.lit(top).alias("height"), F.col("subroot").alias("digest"))
     above = grow(nodes, top, f"{folder}/top")
     start = F.array().cast("array<struct<left:string,right:string>>")
-    root = above.filter("height <= 0").select("tree", F.lit(top).alias("height"), "digest", F.col("digest").alias("root"), start.alias("path"))
+    root = above.filter("height <= 0").select("tree", "place", F.lit(top).alias("height"), "digest", F.col("digest").alias("root"), start.alias("path"))
     languages = descend(root, above, nodes.select("tree", "place"), top).select(F.col("place").alias("tree"), "root", "path")
     roots = languages.join(subroots, "tree").join(trees.select("tree", "height"), "tree").withColumn("digest", F.col("subroot"))
     requests = leaves.select("tree", "place", "doc_id", F.col("digest").alias("leaf"), "received")

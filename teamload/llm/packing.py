@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from teamload.llm.corpus import read_corpus
 from teamload.sources.tables import new_folder
@@ -42,15 +43,28 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def whole_tokenizer(ranks_file: str) -> Tokenizer:
+    """The same vocabulary from its JSON file, which lies beside the rank file."""
+    return Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+
+
+def token_ids(text: str, ranks_file: str) -> list[int]:
+    """Ids of a text. The fast encoder gives up on very long runs of white space, the slower one doesn't."""
+    try:
+        return encoder(ranks_file).encode(text, allowed_special="all")
+    except ValueError:
+        return whole_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(documents: DataFrame, ranks_file: str, size: int, end_id: int) -> DataFrame:
     """Each document's ids and an end id, cut every ``size`` ids; a null text has the end id only."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(ranks_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(text.as_py() or "", ranks_file), end_id], "<u4")
                 rows += [
                     (doc_id, at, len(part := ids[at : at + size]), zlib.crc32(part.tobytes()), len(ids))
                     for at in range(0, len(ids), size)

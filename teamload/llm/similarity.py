@@ -7,7 +7,9 @@ Jaccard distance is a metric, so documents can be joined region by region:
 2. Every such shingle names a pivot, the smallest of the sets that have it there.
    A set belongs to the regions of all its pivots, so sets near a border are
    replicated and a linked pair always meets in a region. Sets alone are done.
-3. Within a region, distances to the pivot bound all others by the triangle
+3. A small bitmap of each set gives a lower bound of its distance to others. Sets that
+   are too far from all others of a region leave it before any text is sent there.
+4. Within a region, distances to the pivot bound all others by the triangle
    inequality. All pairs that this leaves are compared, and each link is counted
    in one region only. Large regions are split into blocks that meet pairwise.
 
@@ -73,12 +75,82 @@ def set_keys(hashes: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndar
     return sizes, mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
+def set_bits(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A bitmap of each text's set, with at least twice as many bits as shingles, a power of two."""
+    widths = bitmap_bytes(sizes)
+    ends = np.cumsum(widths)
+    bits = np.zeros(int(widths.sum()) * 8, bool)
+    bits[(ends - widths)[owner] * 8 + (hashes & (widths[owner] * 8 - 1).astype(np.uint64)).astype(np.int64)] = True
+    offsets = pa.py_buffer(np.append(0, ends).astype(np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, offsets, pa.py_buffer(np.packbits(bits, bitorder="little"))]).cast(pa.binary())
+
+
+def bitmap_bytes(sizes: np.ndarray) -> np.ndarray:
+    return (1 << np.ceil(np.log2(np.maximum(sizes, 4) / 4)).astype(np.int64))
+
+
+def plausible(sizes: np.ndarray, bitmaps: list[bytes]) -> np.ndarray:
+    """Which of the sets may be similar enough to another one.
+
+    A bit that only one of two bitmaps has stands for a shingle that the other lacks.
+    A bitmap is folded in half to meet that of a smaller set.
+    """
+    may, widths = np.zeros(len(sizes), bool), np.array([len(b) for b in bitmaps])
+    for width in np.unique(widths):
+        own, twice = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        same = np.frombuffer(b"".join(bitmaps[i] for i in own), np.uint8).reshape(-1, width)
+        wide = np.frombuffer(b"".join(bitmaps[i] for i in twice), np.uint8).reshape(-1, 2 * width)
+        rows, maps = np.concatenate([own, twice]), np.concatenate([same, wide[:, :width] | wide[:, width:]])
+        for at, i in enumerate(own):
+            others = at + 1 + np.flatnonzero((100 * sizes[rows[at + 1 :]] >= PERCENT * sizes[i]) & (PERCENT * sizes[rows[at + 1 :]] <= 100 * sizes[i]))
+            mine = sizes[i] - np.bitwise_count(maps[at] & ~maps[others]).sum(axis=1, dtype=np.int64)
+            theirs = sizes[rows[others]] - np.bitwise_count(maps[others] & ~maps[at]).sum(axis=1, dtype=np.int64)
+            shared = np.minimum(mine, theirs)
+            near = rows[others[100 * shared >= PERCENT * (sizes[i] + sizes[rows[others]] - shared)]]
+            may[near] = True
+            may[i] |= len(near) > 0
+    return may
+
+
+def near_members(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (region, key) without sets that are far from all others of their region.
+
+    Regions of more than BLOCK sets stay as they are; their blocks are compared later.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            regions = table.column("region").to_numpy()
+            # The last region may go on in the next batch.
+            end = int(np.searchsorted(regions, regions[-1])) if len(regions) else 0
+            held = table.slice(end)
+            yield kept(table.slice(0, end))
+        if held is not None:
+            yield kept(held)
+
+    def kept(table: pa.Table) -> pa.RecordBatch:
+        regions, keys, sizes = (table.column(c).to_numpy() for c in ("region", "key", "size"))
+        bitmaps, first = table.column("bits").to_pylist(), np.flatnonzero(np.append(True, regions[1:] != regions[:-1])[: len(regions)])
+        stay = [plausible(sizes[a:b], bitmaps[a:b]) for a, b in zip(first, np.append(first[1:], len(regions)))]
+        stay = np.concatenate(stay or [np.zeros(0, bool)])
+        return pa.RecordBatch.from_arrays([pa.array(regions[stay]), pa.array(keys[stay])], ["region", "key"])
+
+    folder = new_folder(members.sparkSession, "similarity-near")
+    counted = members.join(members.groupBy("region").count().filter("count > 1"), "region")
+    small = counted.filter(F.col("count") <= BLOCK).join(sets.select("key", "size", "bits"), "key").select("region", "key", "size", "bits")
+    near = small.repartition("region").sortWithinPartitions("region").mapInArrow(run, "region long, key long")
+    near.union(counted.filter(F.col("count") > BLOCK).select("region", "key")).write.parquet(folder)
+    return members.sparkSession.read.parquet(folder)
+
+
 def no_frequent() -> tuple[np.ndarray, np.ndarray]:
     return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
 
 
 def summarize(documents: DataFrame) -> DataFrame:
-    """A row (doc_id, size, key) for each document, and rows (shingle, sets, key) for shingles frequent in a task."""
+    """A row (doc_id, size, key, bits) for each document, and rows (shingle, sets, key) for shingles frequent in a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, keys = [], []
@@ -93,22 +165,22 @@ def summarize(documents: DataFrame) -> DataFrame:
             held.clear(), keys.clear()
             some = new[often]
             nothing = pa.nulls(len(some), pa.int64())
-            return pa.RecordBatch.from_arrays([nothing, nothing, pa.array(key[some]), pa.array(hashes[some].view(np.int64)), pa.array(times[often])], names)
+            return pa.RecordBatch.from_arrays([nothing, nothing, pa.array(key[some]), pa.array(hashes[some].view(np.int64)), pa.array(times[often]), pa.nulls(len(some), pa.binary())], names)
 
-        names = ["doc_id", "size", "key", "shingle", "sets"]
+        names = ["doc_id", "size", "key", "shingle", "sets", "bits"]
         for batch in batches:
             for a, b, data, offsets in text_slices(batch.column(1)):
                 hashes, owner = shingle_sets(data, offsets, *no_frequent())
                 sizes, key = set_keys(hashes, owner, b - a)
                 nothing = pa.nulls(b - a, pa.int64())
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sizes), pa.array(key), nothing, nothing], names)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sizes), pa.array(key), nothing, nothing, set_bits(hashes, owner, sizes)], names)
                 held.append(hashes)
                 keys.append(key[owner])
                 if sum(map(len, held)) > COUNTED:
                     yield counted()
         yield counted()
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, size long, key long, shingle long, sets long")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, size long, key long, shingle long, sets long, bits binary")
 
 
 def region_members(documents: DataFrame, frequent: pd.DataFrame) -> DataFrame:
@@ -300,8 +372,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     frequent = counts.filter(F.col("sets") >= FREQUENT).orderBy(F.desc("sets"), "shingle").limit(FREQUENT_SHINGLES).toPandas()
 
     sets = rows.filter("size > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    bitmaps = summary.filter("size > 0").select("key", "size", "bits").dropDuplicates(["key"])
+    members = near_members(region_members(documents, frequent), bitmaps)
     found = new_folder(spark, "similarity-links")
-    region_links(documents, region_members(documents, frequent), sets).write.parquet(found)
+    region_links(documents, members, sets).write.parquet(found)
     links = spark.read.parquet(found)
     groups = components(spark, links.filter("a != b").select("a", "b"))
     number = links.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))

@@ -193,7 +193,7 @@ def check_edit_capacity(requests: DataFrame, projects: DataFrame, members: DataF
     own_active = F.when(F.col("_status") == "active", F.col("old_hours")).otherwise(F.lit(0))
     others = F.coalesce(F.col("_active"), F.lit(0)) - own_active
     w4 = F.coalesce(F.col("W4"), F.lit(0))
-    ratio = F.try_divide((others + F.col("new_hours")).cast("double"), w4.cast("double")) * F.lit(100.0)
+    ratio = F.try_divide(others.cast("double") + F.col("new_hours"), w4.cast("double")) * F.lit(100.0)
     unchecked = (F.col("new_hours") == F.col("old_hours")) | (w4 == 0)
     verdict = F.when(unchecked, F.lit("unchecked")).when(ratio > 100, F.lit("overloaded")).otherwise(F.lit("accepted"))
     return e.select(

@@ -43,6 +43,33 @@ def test_ids_survive_deletes_across_batches(spark, data_dir):
     assert scan_table(spark, source, "users").count() == before
 
 
+def test_a_batch_writes_only_the_rows_that_it_touches(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = TableSet.open(spark, source).read(spark, "users")
+    hr = stored.filter("role = 'RH'").orderBy("id").first()
+    caller = dict(actor_id=hr.id, actor_role="RH", actor_company_id=hr.company_id)
+    # made-up requests: a new lead, who then gets another name and is removed at last
+    add = request(spark, [dict(caller, seq=1, kind="add_lead", first_name="N", last_name="L", email="a.lead@new.example")])
+    lead = apply_batch(spark, source, "add_lead", requests=add, out_dir=f"{root}/1").first().user_id
+    edit = request(spark, [dict(caller, seq=2, kind="update_user", target_id=lead, first_name="M")])
+    apply_batch(spark, f"{root}/1", "update_user", requests=edit, out_dir=f"{root}/2").collect()
+    remove = request(spark, [dict(caller, seq=3, kind="delete_user", target_id=lead)])
+    apply_batch(spark, f"{root}/2", "delete_user", requests=remove, out_dir=f"{root}/3").collect()
+
+    before = sorted(stored.collect())
+    for version, names in ((1, ["N"]), (2, ["M"]), (3, [])):
+        written = spark.read.parquet(f"{root}/{version}/users_rows.parquet")
+        assert [r.first_name for r in written.collect()] == names
+        tables = TableSet.open(spark, f"{root}/{version}")
+        assert tables.folders["users"] == source and len(tables.layers["users"]) == version
+        users = tables.read(spark, "users")
+        assert users.schema == stored.schema and [r.first_name for r in users.filter(F.col("id") == lead).collect()] == names
+        assert sorted(users.filter(F.col("id") != lead).collect()) == before
+        whole = tables.compacted(spark, f"{root}/whole{version}")
+        assert not whole.layers and sorted(whole.read(spark, "users").collect()) == sorted(users.collect())
+
+
 def test_refresh_portfolio_is_idempotent(spark, data_dir):
     from teamload.plans.workload import refresh_portfolio_job
 

@@ -28,6 +28,7 @@ JOBS = {
     "project_effort": workload.project_effort_job,
     "company_statistics": reports.company_statistics_job,
     "company_roster": reports.company_roster_job,
+    "nested_roster": reports.nested_roster_job,
     "team_roster": reports.team_roster_job,
     "project_listing": reports.project_listing_job,
     "project_summary": reports.project_summary_job,

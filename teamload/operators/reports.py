@@ -239,12 +239,19 @@ def roster_lines(users: DataFrame, chef_profiles: DataFrame, members: DataFrame)
     )
 
 
-def nested_roster(roster: DataFrame) -> DataFrame:
-    """Fold the flat roster into one row per lead with an array of members ([] if none).
+#: Members in one row of the nested roster.
+ROSTER_BLOCK = 1000
 
-    The fold runs per lead; a team's list is the one nested value the report
-    must return whole.
+
+def nested_roster(roster: DataFrame, size: int = ROSTER_BLOCK) -> DataFrame:
+    """Fold the flat roster into rows per lead with an array of members ([] if none).
+
+    A lead has one row, and further numbered blocks if the team has more than ``size``
+    members, so no row grows with the team.
     """
+    keys = ["company_id", "chef_id"]
+    placed = with_positions(roster, keys, [F.col("ressource_id").asc_nulls_last()], "_place")
+    roster = placed.withColumn("block", F.floor((F.col("_place") - 1) / size).cast("bigint"))
     member = F.struct(
         "ressource_id", "ressource_first_name", "ressource_last_name", "ressource_email",
         "ressource_profile_img", "niveau_experience", "disponibilite_hebdo", "cout_horaire",
@@ -254,7 +261,7 @@ def nested_roster(roster: DataFrame) -> DataFrame:
         "chef_id", "chef_first_name", "chef_last_name", "chef_email", "chef_profile_img",
         "chef_charge", "chef_disponibilite", "chef_score",
     )
-    return roster.groupBy("company_id", "chef_id").agg(
+    return roster.groupBy(*keys, "block").agg(
         F.first(chef).alias("chef"),
         F.sort_array(F.collect_list(F.when(F.col("ressource_id").isNotNull(), member))).alias("resources"),
     )

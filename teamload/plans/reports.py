@@ -99,6 +99,11 @@ def company_roster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.company_roster(t["users"], t["chef_profiles"], t["ressource_profiles"])
 
 
+def nested_roster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lead with the team's members in one array, large teams in numbered blocks."""
+    return rp.nested_roster(company_roster_job(spark, tables_dir))
+
+
 COMPANY_ROSTER_SQL = """
 SELECT l.company_id, l.id AS chef_id, l.first_name AS chef_first_name, l.last_name AS chef_last_name,
        l.email AS chef_email, l.profile_img AS chef_profile_img, cp.charge_affectee AS chef_charge,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from teamload.functions.files import check_image, file_extension
 from teamload.operators import reports as rp
-from teamload.sources.tables import load_tables, new_folder, read_requests, scan_table, table_path
+from teamload.sources.tables import load_tables, new_folder, scan_table, table_path
 
 REPORTS = ("roster", "project_list", "profile", "statistics")
 
@@ -105,8 +105,8 @@ def image_manifest(uploads: DataFrame) -> DataFrame:
 
 
 def image_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifest of the images uploaded with the change requests."""
-    return image_manifest(read_requests(spark, tables_dir))
+    """Manifest of the files that the listing of the upload folder names."""
+    return file_manifest(spark.read.parquet(table_path(tables_dir, "images")))
 
 
 def audit_images(images: DataFrame, users: DataFrame) -> DataFrame:
@@ -136,7 +136,11 @@ def image_folder_manifest(spark: SparkSession, folder: str) -> DataFrame:
     That source skips empty files and names starting with '_' or '.', so
     uploads known only by name and size go through ``image_manifest``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "length")
+    return file_manifest(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder))
+
+
+def file_manifest(files: DataFrame) -> DataFrame:
+    """(path, length, reason, stored_name) of files; ``reason`` is null where the image is fine."""
     name = F.substring_index(F.col("path"), "/", -1)
     reason = check_image(name, F.col("length"))
     return files.select(

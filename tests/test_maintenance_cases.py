@@ -62,11 +62,22 @@ def test_edit_capacity_cases(spark):
         dict(seq=2, kind="update_project", actor_role="RH", actor_company_id=1, target_id=2, estimated_hours="81"),
         dict(seq=3, kind="update_project", actor_role="RH", actor_company_id=1, target_id=3, estimated_hours="100"),
         dict(seq=4, kind="update_project", actor_role="RH", actor_company_id=1, target_id=3, estimated_hours="150"),
+        dict(seq=5, kind="update_project", actor_role="RH", actor_company_id=1, target_id=3, estimated_hours=str(2**63 - 1)),
     ])
     got = {r.seq: (r.verdict, r.future_charge) for r in check_edit_capacity(reqs, t["projects"], t["ressource_profiles"]).collect()}
+    assert got.pop(5)[0] == "overloaded"
     assert got == {1: ("accepted", 100), 2: ("overloaded", 100), 3: ("overloaded", 107), 4: ("unchecked", None)}
 
 
+def test_a_refused_edit_keeps_no_email(spark):
+    rename = dict(kind="update_user", actor_role="RH", company_name="Same")
+    reqs = request(spark, [  # made-up requests: the second is refused for its name, so its email stays free
+        dict(rename, seq=1, actor_id=2, actor_company_id=2, target_id=2), dict(rename, seq=2, actor_id=1, actor_company_id=1, target_id=1, email="free@x"),
+        dict(seq=3, kind="update_user", actor_role="RH", actor_id=1, actor_company_id=1, target_id=10, email="free@x")])
+    found = up.apply_update_users(tables(spark), reqs, STANDIN_MODEL).outcomes.collect()
+    assert {r.seq: r.reason for r in found} == {1: None, 2: "name_taken", 3: None}
+
+
 def test_register_with_taken_email_adds_nothing(spark):
     t = tables(spark)
     reqs = request(spark, [
@@ -155,6 +166,15 @@ def test_hr_only_company_statistics(spark):
     assert len(roster[10]) == 2 and len(roster[20]) == 1
 
 
+def test_nested_roster_in_blocks_holds_every_line(spark):
+    t = tables(spark)
+    flat = rp.company_roster(t["users"], t["chef_profiles"], t["ressource_profiles"])
+    found = rp.nested_roster(flat, size=1).collect()
+    assert all(len(r.resources) <= 1 for r in found)
+    lines = {(r.chef_id, m.ressource_id) for r in found for m in r.resources or [type(r)(ressource_id=None)]}
+    assert lines == {(r.chef_id, r.ressource_id) for r in flat.collect()} and len(found) == flat.count()
+
+
 def test_update_projects_cases(spark):
     t = tables(spark)
     reqs = request(spark, [

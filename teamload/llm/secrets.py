@@ -8,6 +8,7 @@ same text is near, and only reported when a complementary part lies within the s
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,10 +43,27 @@ WEAK = [
 ROLES = {"access": "identifier", "assign": "secret", "key": "secret", "endpoint": "endpoint"}
 #: Characters around a part in which the others are looked for.
 SCOPE = 400
+#: Length of the lists that matches are gathered in.
+SHORT = 128
 
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string>"
 
 
+def cut(items: Column) -> Column:
+    """A list as a list of short lists, so that what is appended to never gets long.
+
+    Appending copies the list, which would take time with the square of the matches.
+    """
+    first = lambda item_list: F.sequence(F.lit(1), F.greatest(F.size(item_list), F.lit(1)), F.lit(SHORT))
+    pieces = lambda item_list: F.transform(first(item_list), lambda i: F.slice(item_list, i, F.lit(SHORT)))
+    return given(items, pieces)
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where it is used inside of a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans_of(text: Column, pattern: Pattern, rank: int) -> Column:
     """Places of a pattern's matches, in code points and end exclusive.
 
@@ -54,6 +72,7 @@ def spans_of(text: Column, pattern: Pattern, rank: int) -> Column:
     """
     listed = lambda group: F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(group))
     parts = F.arrays_zip(F.split(text, pattern.regex).alias("gap"), listed(0).alias("hit"), listed(pattern.group).alias("value"))
+    none = F.array().cast(f"array<{SPAN}>")
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
@@ -62,9 +81,12 @@ def spans_of(text: Column, pattern: Pattern, rank: int) -> Column:
         fits = F.coalesce(F.length(part["value"]) >= pattern.least, F.lit(False))
         return F.struct(end.alias("at"), F.when(fits, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    begin = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    found = F.aggregate(parts, begin, step, lambda done: done["spans"])
+    def add(done: Column, some: Column) -> Column:
+        begin = F.struct(done["at"].alias("at"), none.alias("spans"))
+        return F.aggregate(some, begin, step, lambda last: F.struct(last["at"].alias("at"), F.array_append(done["lists"], last["spans"]).alias("lists")))
+
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("lists"))
+    found = F.aggregate(cut(parts), begin, add, lambda done: F.flatten(done["lists"]))
     return F.when(F.regexp_like(text, F.lit(pattern.regex)), found).otherwise(none)
 
 
@@ -125,13 +147,25 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     rows = documents.select(F.struct("*").alias("document"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
     text = F.col("document.text")
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int")), F.lit(mask))
-        out = F.when(span["start"] >= done["at"], before).otherwise(done["out"])
-        return F.struct(out.alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
+    def add(done: Column, some: Column) -> Column:
+        """Mask some spans in the stretch of text that they take up."""
+        size = F.array_max(F.transform(some, lambda span: span["end"])) - done["at"]
+
+        def masked_stretch(stretch: Column) -> Column:
+            def step(last: Column, span: Column) -> Column:
+                start = span["start"] - done["at"]
+                before = F.concat(last["out"], F.substring(stretch, (last["at"] + 1).cast("int"), (start - last["at"]).cast("int")), F.lit(mask))
+                out = F.when(start >= last["at"], before).otherwise(last["out"])
+                return F.struct(out.alias("out"), F.greatest(last["at"], span["end"] - done["at"]).alias("at"))
+
+            begin = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
+            return F.aggregate(some, begin, step, lambda last: F.struct(F.array_append(done["out"], last["out"]).alias("out"), (done["at"] + last["at"]).alias("at")))
+
+        return given(F.substring(text, (done["at"] + 1).cast("int"), size.cast("int")), masked_stretch)
 
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
-    masked = F.aggregate("spans", begin, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
+    begin = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).cast("long").alias("at"))
+    rest = lambda done: F.substring(text, (done["at"] + 1).cast("int"), F.length(text))
+    masked = F.aggregate(cut(F.col("spans")), begin, add, lambda done: F.concat(F.array_join(done["out"], ""), rest(done)))
     joined = rows.join(found.withColumnRenamed("key", "found_key"), F.col("key").eqNullSafe(F.col("found_key")), "left")
     changed = F.when(F.col("spans").isNull(), text).otherwise(masked)
     return joined.select(*[(changed if c == "text" else F.col("document").getField(c)).alias(c) for c in documents.columns])

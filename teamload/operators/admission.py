@@ -36,15 +36,15 @@ def epoch_day(c) -> F.Column:
     return F.unix_date(F.col(c) if isinstance(c, str) else c)
 
 
-def project_proposals(requests: DataFrame, users: DataFrame) -> DataFrame:
+def project_proposals(requests: DataFrame, users: DataFrame, *more: str) -> DataFrame:
     """Well-formed create_project requests naming a CHEF user.
 
-    (seq, chef_id, hours, s, e): integer hours > 0 and lead id, both dates
-    parse and end > start. Other requests are not proposals.
+    (seq, chef_id, hours, s, e) and ``more`` columns of the request: integer hours > 0
+    and lead id, both dates parse and end > start. Other requests are not proposals.
     """
     r = requests.filter(F.col("kind") == "create_project").select(
         "seq", parse_long("chef_id").alias("chef_id"), parse_long("estimated_hours").alias("hours"),
-        parse_date("start_date").alias("s"), parse_date("end_date").alias("e"),
+        parse_date("start_date").alias("s"), parse_date("end_date").alias("e"), *more,
     )
     r = r.filter(
         (F.col("hours") > 0) & F.col("chef_id").isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull()
@@ -71,8 +71,8 @@ def static_verdict() -> F.Column:
     return F.when(F.col("team_size").isNull(), F.lit("no_team")).when(F.col("W") == 0, F.lit("no_capacity"))
 
 
-def check_admission(proposals: DataFrame, members: DataFrame, projects: DataFrame) -> DataFrame:
-    """What-if verdict of each proposal alone against the lead's current open projects."""
+def check_admission(proposals: DataFrame, members: DataFrame, projects: DataFrame, *more: str) -> DataFrame:
+    """What-if verdict of each proposal alone against the lead's current open projects; ``more`` columns are kept."""
     p = with_lead_state(proposals, members, projects)
     first = F.least(F.col("first_start"), F.col("s"))
     last = F.greatest(F.col("last_end"), F.col("e"))
@@ -91,7 +91,7 @@ def check_admission(proposals: DataFrame, members: DataFrame, projects: DataFram
         "seq", "chef_id", verdict.alias("verdict"),
         F.when(tested, round2(ratio)).alias("future_charge"),
         F.when(tested, round2(capacity - F.col("H0").cast("double"))).alias("available_hours"),
-        F.when(tested, F.col("W")).alias("weekly_capacity"),
+        F.when(tested, F.col("W")).alias("weekly_capacity"), *more,
     )
 
 

@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from teamload.operators import admission as ad
+from teamload.operators.free_leads import free_leads
 from teamload.plans.workload import duck_date
 from teamload.sources.tables import load_tables, read_requests
 
 
-def _proposals(spark: SparkSession, tables_dir: str):
+def _proposals(spark: SparkSession, tables_dir: str, *more: str):
     t = load_tables(spark, tables_dir, "users", "ressource_profiles", "projects")
-    props = ad.project_proposals(read_requests(spark, tables_dir, "create_project"), t["users"])
+    props = ad.project_proposals(read_requests(spark, tables_dir, "create_project"), t["users"], *more)
     return props, t
 
 
@@ -29,6 +30,12 @@ def admit_in_order_job(spark: SparkSession, tables_dir: str, as_of: date | str)
     return ad.admit_in_order(props, t["ressource_profiles"], t["projects"], as_of)
 
 
+def find_free_leads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each proposed project that its lead can't take, the lead of the company with most room for it."""
+    props, t = _proposals(spark, tables_dir, "actor_company_id")
+    return free_leads(props, t["users"], t["ressource_profiles"], t["projects"])
+
+
 def check_edit_capacity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-week capacity test of each change of a project's hours."""
     t = load_tables(spark, tables_dir, "projects", "ressource_profiles")
@@ -73,6 +80,27 @@ SELECT seq, chef_id,
 FROM f
 """
 
+FIND_FREE_LEADS_SQL = f"""
+WITH verdicts AS ({CHECK_ADMISSION_SQL}),
+{DUCK_PROPOSALS},
+refused AS (
+  SELECT p.*, r.actor_company_id FROM props p JOIN verdicts v USING (seq)
+  JOIN (SELECT DISTINCT seq, actor_company_id FROM change_requests) r USING (seq) WHERE v.verdict <> 'accepted'),
+leads AS (
+  SELECT u.id, u.company_id, cap.w, coalesce(dem.h0, 0) AS h0, dem.fs, dem.le
+  FROM users u JOIN cap ON cap.chef_id = u.id LEFT JOIN dem ON dem.chef_id = u.id
+  WHERE u.role = 'CHEF' AND cap.w > 0 AND NOT coalesce(dem.bad0, false)),
+f AS (
+  SELECT r.seq, l.id, (l.h0 + r.hours)::DOUBLE / (l.w::DOUBLE * (((greatest(coalesce(l.le, r.e), r.e)
+         - least(coalesce(l.fs, r.s), r.s)) + 1)::DOUBLE / 7.0)) * 100.0 AS ratio
+  FROM refused r JOIN leads l ON l.company_id = r.actor_company_id AND l.id <> r.chef_id),
+best AS (
+  SELECT seq, count(*) AS candidates, min({{'ratio': ratio, 'id': id}}) AS b FROM f WHERE ratio <= 100 GROUP BY seq)
+SELECT r.seq, r.chef_id, coalesce(b.candidates, 0) AS candidates, b.b.id AS best_chef_id,
+       CASE WHEN b.seq IS NOT NULL THEN printf('%.2f', b.b.ratio)::DOUBLE END AS best_charge
+FROM refused r LEFT JOIN best b USING (seq)
+"""
+
 CHECK_EDIT_CAPACITY_SQL = f"""
 WITH e AS (
   SELECT DISTINCT seq, target_id, actor_company_id, {_DUCK_INT.format(c='estimated_hours')} AS new_hours

@@ -90,6 +90,15 @@ class TableSet:
         ids.unpersist()
         return TableSet(self.folders, self.layers | {name: [*self.layers.get(name, []), folder]}) if found else self
 
+    def touched_since(self, spark: SparkSession, earlier: TableSet, name: str) -> DataFrame | None:
+        """Ids that were added, changed or removed since an earlier version; None if the table was written whole since."""
+        known, layers = earlier.layers.get(name, []), self.layers.get(name, [])
+        if self.folders[name] != earlier.folders[name] or layers[: len(known)] != known:
+            return None
+        if len(layers) == len(known):
+            return spark.createDataFrame([], "id long")
+        return spark.read.parquet(*[table_path(folder, f"{name}_touched") for folder in layers[len(known) :]]).select("id").distinct()
+
     def compacted(self, spark: SparkSession, folder: str) -> TableSet:
         """The table set with every layered table written whole to ``folder``."""
         for name in self.layers:

@@ -9,8 +9,8 @@ others are settled through the sample:
    of its smallest 32-byte hash, so equal strings have equal samples. The run of
    strings around one sampled place is named by a hash of all its bytes.
 2. Equal names are sorted next to each other: all but the earliest repeat.
-3. Samples whose surroundings differ are the rest. Their strings, and only theirs,
-   are named and compared one by one.
+3. Samples whose surroundings differ are the rest. Their runs, and only theirs, are
+   brought together with the bytes they cover, and their strings are compared one by one.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from teamload.sources.tables import new_folder
 
 #: Bytes of a repeated string, and of the grams that choose the sample.
 LENGTH, GRAM = 100, 32
-#: Bits of the filter that marks the runs to compare string by string: a fixed 16 MB.
-FILTER_BITS = 1 << 27
+#: Bits of the filter that marks the runs to compare string by string: a fixed 32 MB.
+FILTER_BITS = 1 << 28
+#: Different surroundings of one sample that are compared in one task.
+CROWD = 20_000
 #: A place is the first byte, below a few bits that tell texts with the same id apart.
 FIRST_BITS = 40
 NO_ID = -(1 << 63)
@@ -98,50 +100,97 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
                 columns = [names.view(np.int64), context.view(np.int64), doc, place, last - first + 1]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(~new)], ["anchor", "context", "doc", "place", "run", "known"])
 
-    rows = documents.mapInArrow(run, f"anchor long, context long, {RANGES}, known boolean").withColumn("same", F.when(F.col("known"), None).otherwise(F.col("context")))
+    rows = documents.mapInArrow(run, f"anchor long, context long, {RANGES}, known boolean")
     alike = Window.partitionBy("anchor")
     # Rows at the same place have the same rank, so copies of a document don't repeat each other.
     again = F.col("known") | (F.rank().over(Window.partitionBy("anchor", "context").orderBy("doc", "place")) > 1)
-    differs = F.min("same").over(alike) != F.max("same").over(alike)
+    same = F.when(~F.col("known"), F.col("context"))
+    differs = F.min(same).over(alike) != F.max(same).over(alike)
     # Dealt by anchor once, for both windows.
     ranked = rows.repartition("anchor").withColumn("again", again)
     judged = ranked.withColumn("differs", F.coalesce(differs, F.lit(False))).filter("again or differs")
     return judged.select("doc", "place", "run", F.when(~F.col("again"), F.col("anchor")).alias("anchor"))
 
 
-def repeated_strings(documents: DataFrame, runs: DataFrame) -> DataFrame:
-    """Single strings that repeat, among those of the given runs.
+def runs_to_compare(documents: DataFrame, runs: DataFrame) -> DataFrame:
+    """The given runs with the bytes that their strings cover, dealt by ``key``: equal strings share it.
 
     The runs are marked in a filter of fixed size. A run that is marked by chance
-    adds strings to compare, nothing else.
+    adds a row to compare, nothing else. A run travels whole, at a tenth of what its strings
+    would take one by one; only at samples in more than ``CROWD`` surroundings each string
+    goes alone, named by its hash, so that no task gets a whole crowd.
     """
+    spark = documents.sparkSession
     bit = F.pmod(F.col("anchor").bitwiseXOR(F.col("doc")).bitwiseXOR(F.col("place")), F.lit(FILTER_BITS))
     bits = runs.select(F.floor(bit / 32).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int")).alias("bit"))
-    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow().to_pandas()
+    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     held = np.zeros(FILTER_BITS // 32, np.uint32)
-    held[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.uint32)
-    shared = documents.sparkSession.sparkContext.broadcast(held)
+    held[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    # One sample in many thousand runs at most.
+    crowds = runs.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor").toArrow()["anchor"].to_numpy()
+    shared = spark.sparkContext.broadcast((held, crowds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, crowds = shared.value
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for a, _, data, offsets in text_slices(batch.column(1)):
                 names, first, last, owner, texts, sums, down = sampled_runs(data, offsets)
-                bit = (names.view(np.int64) ^ ids[a + owner] ^ ((texts[owner] << FIRST_BITS) + first - offsets[owner])) % FILTER_BITS
-                some = shared.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1 == 1
-                first, count, owner = first[some], (last - first + 1)[some], owner[some]
-                at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-                owner = np.repeat(owner, count)
-                string = span_names(sums, down, at, at + LENGTH)
-                doc, place = ids[a + owner], (texts[owner] << FIRST_BITS) + at - offsets[owner]
-                new = earliest(string, doc, place)
-                string = np.where(new, string, mix(string + place.view(np.uint64) + doc.view(np.uint64)))
-                columns = [string.view(np.int64), doc, place]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(~new)], ["string", "doc", "place", "known"])
-
-    rows = documents.mapInArrow(run, "string long, doc long, place long, known boolean")
-    order = F.rank().over(Window.partitionBy("string").orderBy("known", "doc", "place"))
-    return rows.withColumn("order", order).filter("known or order > 1").select("doc", "place", F.lit(1).cast("long").alias("run"))
+                names, place = names.view(np.int64), (texts[owner] << FIRST_BITS) + first - offsets[owner]
+                bit = (names ^ ids[a + owner] ^ place) % FILTER_BITS
+                some = held[bit >> 5] >> (bit & 31).astype(np.uint32) & 1 == 1
+                crowded = some & np.isin(names, crowds)
+                whole, count = np.flatnonzero(some & ~crowded), last - first + 1
+                raw = data.tobytes()
+                covered = [raw[i:j] for i, j in zip(first[whole].tolist(), (last[whole] + LENGTH).tolist())]
+                row, step = steps(np.flatnonzero(crowded), count)
+                at = first[row] + step
+                columns = [
+                    np.append(names[whole], span_names(sums, down, at, at + LENGTH).view(np.int64)), ids[a + np.append(owner[whole], owner[row])],
+                    np.append(place[whole], place[row] + step), np.append(count[whole], np.ones(len(row), np.int64)),
+                ]
+                covered = pa.array(covered + [None] * len(row), pa.binary())
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), covered], ["key", "doc", "place", "run", "covered"])
+
+    return documents.mapInArrow(run, f"key long, {RANGES}, covered binary")
+
+
+def steps(rows: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the rows as often as ``count`` says, and the numbers from 0 for each."""
+    count = count[rows]
+    return np.repeat(rows, count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+
+
+def later_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings that occur earlier, as runs, among rows that come sorted by key; strings of the last key are kept for the next batch."""
+    key, kept = None, (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, docs, places, runs = (batch.column(c).to_numpy() for c in range(4))
+        if keys[0] != key:
+            kept = tuple(column[:0] for column in kept)
+        covered = batch.column(4).cast(pa.large_binary())
+        offsets = np.frombuffer(covered.buffers()[1], np.int64)[covered.offset : covered.offset + len(covered) + 1]
+        sums, down = span_sums(np.frombuffer(covered.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], False)
+        row, step = steps(np.arange(len(keys)), runs)
+        names, alone = keys.view(np.uint64)[row], covered.is_null().to_numpy(False)[row]
+        at = (offsets[row] - offsets[0] + step)[~alone]
+        names[~alone] = span_names(sums, down, at, at + LENGTH)
+        strings = [np.append(old, new) for old, new in zip(kept, (names, docs[row], places[row] + step))]
+        new = earliest(*strings)
+        again = ~new[len(kept[0]) :]
+        starts = np.flatnonzero(again & np.append(True, ~again[:-1] | (row[1:] != row[:-1])))
+        ends = np.flatnonzero(again & np.append(~again[1:] | (row[1:] != row[:-1]), True))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (docs[row[starts]], places[row[starts]] + step[starts], ends - starts + 1))], ["doc", "place", "run"])
+        of_last = np.append(np.full(len(kept[0]), keys[0] == keys[-1]), keys[row] == keys[-1])
+        key, kept = keys[-1], tuple(column[new & of_last] for column in strings)
+
+
+def repeated_strings(documents: DataFrame, runs: DataFrame) -> DataFrame:
+    """Strings that repeat among those of the given runs, neighbours in one row."""
+    rows = runs_to_compare(documents, runs).repartition("key").sortWithinPartitions("key", "doc", "place")
+    return rows.mapInArrow(later_strings, RANGES)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import contextlib
 import io
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from teamload.operators import validation
 from teamload.plans import admission
 from test_against_sql import CASES
 
@@ -48,3 +51,20 @@ def test_maintenance_plans_have_no_pair_joins(spark, data_dir):
     text = plan_text(request_outcomes(spark, f"{data_dir}/sf0.001", "2025-07-01"))
     assert not any(j in text for j in FORBIDDEN_JOINS)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_requests_without_target_are_spread(spark):
+    requests = spark.range(400).selectExpr("id AS seq", "'create_project' AS kind", "CAST(NULL AS long) AS target_id",
+                                           *[f"CAST(NULL AS string) AS {f}" for f in validation.DEFAULTED_FIELDS])
+    users = spark.createDataFrame([(1, "CHEF")], "id long, role string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = validation.apply_defaults(requests, users).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 400 and {r.difficulty for r in rows} == {"medium"}
+    assert max(Counter(r.task for r in rows).values()) < 200

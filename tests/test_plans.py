@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from teamload.operators import validation
-from teamload.plans import admission
+from teamload.plans import admission, maintenance
 from test_against_sql import CASES
 
 FORBIDDEN_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -68,3 +68,18 @@ def test_requests_without_target_are_spread(spark):
             spark.conf.set(k, v)
     assert len(rows) == 400 and {r.difficulty for r in rows} == {"medium"}
     assert max(Counter(r.task for r in rows).values()) < 200
+
+
+def test_repeated_deliveries_are_dropped_once(spark, data_dir, monkeypatch):
+    class Judged(Exception):
+        pass
+
+    def judge(tables, requests, as_of):
+        raise Judged(requests)
+
+    monkeypatch.setattr(maintenance, "judge_log", judge)
+    with pytest.raises(Judged) as judged:
+        maintenance.request_outcomes(spark, f"{data_dir}/sf0.001", "2025-07-01")
+    requests = judged.value.args[0]
+    assert "Aggregate" not in plan_text(requests)
+    assert requests.count() == requests.select("seq").distinct().count() > 0
